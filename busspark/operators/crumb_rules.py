@@ -171,6 +171,7 @@ def repeated_reading_groups(typed: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("copies"),
         )
         .select(
+            BATCH_KEY,
             F.col("_first.partition").alias("partition"),
             F.col("_first.offset").alias("offset"),
             "batch_date",
@@ -209,8 +210,11 @@ def _mark_odometer(rows: DataFrame) -> DataFrame:
 
 def _mark_repeats(rows: DataFrame) -> DataFrame:
     alive = rows.filter(F.col("outcome").isNull())
-    firsts = repeated_reading_groups(alive).select("partition", "offset", F.lit(True).alias("_first"))
-    marked = rows.join(firsts, on=["partition", "offset"], how="left")
+    firsts = repeated_reading_groups(alive).select(
+        BATCH_KEY, "partition", "offset", F.lit(True).alias("_first")
+    )
+    # A record is (batch, partition, offset): offsets restart per landed file.
+    marked = rows.join(firsts, on=[BATCH_KEY, "partition", "offset"], how="left")
     return _mark(marked, "repeated_reading", F.col("_first").isNull()).drop("_first")
 
 

@@ -7,6 +7,8 @@ writes the job's tables below a store folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,17 +56,21 @@ def trip_table(kept: DataFrame, zone: str = ZONE) -> DataFrame:
 
 
 def run_breadcrumb_job(
-    messages_df: DataFrame, store_dir: str, profile: str = "intended", zone: str = ZONE
+    messages_df: DataFrame,
+    store_dir: str,
+    profile: str = "intended",
+    zone: str = ZONE,
+    run_id: str | None = None,
 ) -> dict[str, str]:
     """Runs the whole job over every batch in `messages_df` and writes its tables.
 
-    Tables (one folder each, partitioned by batch_date, a batch replaced as a
-    whole when it is written again): dead_letters, typing_quarantine,
-    readings (every typed reading with its outcome, rejected ones included),
-    rule_report, BreadCrumb and Trip. The validated readings are written once
-    and the loads read them back, which also cuts the lineage.
+    Tables (one folder each, partitioned by batch_date; a batch written again
+    replaces that batch only, so a rerun leaves the tables unchanged):
+    dead_letters, typing_quarantine, readings (every typed reading with its
+    outcome, rejected ones kept apart by outcome), rule_report, BreadCrumb and
+    Trip. The validated readings of this run are staged once under
+    readings_stage/<run_id>, which cuts the lineage; the loads read the stage.
     """
-    spark = messages_df.sparkSession
     paths = {
         name: f"{store_dir}/{name}"
         for name in ["dead_letters", "typing_quarantine", "readings", "rule_report", "BreadCrumb", "Trip"]
@@ -78,20 +84,52 @@ def run_breadcrumb_job(
         "batch_date",
     )
     good = messages._decode(classified, messages.RAW_CRUMB, messages.CRUMB_FIELDS)
+    return load_decoded(good, store_dir, profile, zone, run_id, paths)
+
+
+def load_decoded(
+    good: DataFrame,
+    store_dir: str,
+    profile: str = "intended",
+    zone: str = ZONE,
+    run_id: str | None = None,
+    paths: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """The job from decoded readings on: typing quarantine, validation, report and loads.
+
+    `good` has partition, offset, batch_date, sent_at and the fourteen texts;
+    arrival order is (sent_at, partition, offset).
+    """
+    spark = good.sparkSession
+    run_id = run_id or uuid.uuid4().hex[:12]
+    paths = paths or {
+        name: f"{store_dir}/{name}"
+        for name in ["dead_letters", "typing_quarantine", "readings", "rule_report", "BreadCrumb", "Trip"]
+    }
+    stage = f"{store_dir}/readings_stage/run={run_id}"
     write_by_date(readings.typing_quarantine(good), paths["typing_quarantine"], "batch_date")
 
     checked = crumb_rules.validate_breadcrumbs(readings.type_breadcrumbs(good), profile).drop(BATCH_KEY)
-    write_by_date(checked, paths["readings"], "batch_date")
-    stored = read_dated(spark, paths["readings"], checked.schema, "batch_date")
+    checked.write.mode("overwrite").parquet(stage)
+    staged = spark.read.schema(checked.schema).parquet(stage)
+    write_by_date(staged, paths["readings"], "batch_date")
 
     if profile == "intended":
-        write_by_date(crumb_rules.rule_report(crumb_rules._keyed(stored)), paths["rule_report"], "batch_date")
-    kept = crumb_rules.kept(stored)
+        write_by_date(crumb_rules.rule_report(crumb_rules._keyed(staged)), paths["rule_report"], "batch_date")
+    kept = crumb_rules.kept(staged)
     write_by_date(breadcrumb_table(kept, zone), paths["BreadCrumb"], "batch_date")
     write_by_date(trip_table(kept, zone), paths["Trip"], "batch_date")
     return paths
 
 
+def read_breadcrumb_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_dated(spark, path, BREADCRUMB, "batch_date").select(*BREADCRUMB_COLUMNS)
+
+
+def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_dated(spark, path, TRIP, "batch_date").select(*TRIP_COLUMNS)
+
+
 def _job_output(spark: SparkSession, tables_dir: str, table: str, profile: str) -> DataFrame:
     store = new_run_dir(spark, f"breadcrumb-{profile}")
     paths = run_breadcrumb_job(crumb_messages(spark, tables_dir), store, profile)
@@ -207,7 +245,7 @@ def rule_heading_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crumb_rules.repeated_reading_groups(typed(spark, tables_dir))
+    return crumb_rules.repeated_reading_groups(typed(spark, tables_dir)).drop(BATCH_KEY)
 
 
 def rule_satellite_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,3 +282,35 @@ def validate_breadcrumbs_observed(spark: SparkSession, tables_dir: str) -> DataF
 
 def crumb_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crumb_rules.rule_report(validated(spark, tables_dir, "intended"))
+
+
+def archive_raw(decoded_df: DataFrame, archive_dir: str) -> None:
+    """Saves each day's unvalidated feed as JSON under its batch date.
+
+    Writing a date again replaces that date's folder only; null members are
+    written out so the archive reads back unchanged.
+    """
+    cols = ["batch_date", "partition", "offset", *messages.CRUMB_FIELDS]
+    write_by_date(decoded_df.select(*cols), archive_dir, "batch_date", fmt="json", options={"ignoreNullFields": "false"})
+
+
+def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())] + messages.RAW_CRUMB.fields
+    )
+    return read_dated(spark, archive_dir, schema, "batch_date", fmt="json").select(
+        "batch_date", "partition", "offset", *messages.CRUMB_FIELDS
+    )
+
+
+def archive_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives the decoded feed by date, rewrites the first date, and reads the archive back."""
+    archive_dir = f"{new_run_dir(spark, 'raw-archive')}/archive"
+    feed = decoded(spark, tables_dir)
+    archive_raw(feed, archive_dir)
+    first = feed.agg(F.min("batch_date")).first()[0]
+    if first is not None:
+        archive_raw(feed.filter(F.col("batch_date") == F.lit(first)), archive_dir)
+    return read_archive(spark, archive_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +55,16 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def run_stop_job(messages_df: DataFrame, store_dir: str, profile: str = "intended") -> dict[str, str]:
-    """Runs the stop job over every batch and writes dead_letters, events (with outcomes),
-    rule_report, Stop and dated snapshots, each replaced per batch_date when rewritten."""
+def run_stop_job(
+    messages_df: DataFrame, store_dir: str, profile: str = "intended", run_id: str | None = None
+) -> dict[str, str]:
+    """Runs the stop job over every batch and writes dead_letters, events (with
+    outcomes), rule_report, Stop and dated JSON snapshots, each replaced per
+    batch_date when a batch is written again."""
     spark = messages_df.sparkSession
+    run_id = run_id or uuid.uuid4().hex[:12]
     paths = {n: f"{store_dir}/{n}" for n in ["dead_letters", "events", "rule_report", "Stop", "snapshots"]}
+    stage = f"{store_dir}/events_stage/run={run_id}"
     classified = messages.classify(messages_df)
     write_by_date(
         classified.filter(F.col("reason").isNotNull()).select(
@@ -67,17 +74,21 @@ def run_stop_job(messages_df: DataFrame, store_dir: str, profile: str = "intende
         "batch_date",
     )
     good = messages._decode(classified, messages.RAW_STOP, messages.STOP_FIELDS)
-    checked = stop_events.validate_stop_events(stop_events.type_stop_events(good), profile).drop(BATCH_KEY)
-    write_by_date(checked, paths["events"], "batch_date")
-    stored = read_dated(spark, paths["events"], checked.schema, "batch_date")
+    checked = stop_events.validate_stop_events(stop_events.type_stop_events(good), profile)
+    checked.write.mode("overwrite").parquet(stage)
+    staged = spark.read.schema(checked.schema).parquet(stage)
+    write_by_date(staged.drop(BATCH_KEY), paths["events"], "batch_date")
     if profile == "intended":
-        report = stop_events.stop_rule_report(stored.withColumn(BATCH_KEY, F.unix_date("batch_date")))
-        write_by_date(report, paths["rule_report"], "batch_date")
-    write_by_date(stop_table(stored), paths["Stop"], "batch_date")
-    write_snapshots(stored, paths["snapshots"])
+        write_by_date(stop_events.stop_rule_report(staged), paths["rule_report"], "batch_date")
+    write_by_date(stop_table(staged), paths["Stop"], "batch_date")
+    write_snapshots(staged, paths["snapshots"])
     return paths
 
 
+def read_stop_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_dated(spark, path, STOP, "batch_date").select(*STOP_COLUMNS)
+
+
 def _job(spark: SparkSession, tables_dir: str, profile: str) -> tuple[dict[str, str], SparkSession]:
     store = new_run_dir(spark, f"stop-{profile}")
     return run_stop_job(stop_messages(spark, tables_dir), store, profile), spark
