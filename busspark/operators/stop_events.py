@@ -48,11 +48,13 @@ def code_present():
 
 
 def direction_valid():
-    return F.col("direction").isin(0, 1)
+    """Direction 0 (out) or 1 (back); null is not valid."""
+    return F.coalesce(F.col("direction").isin(0, 1), F.lit(False))
 
 
 def code_in_domain():
-    return F.col("service_code").isin(*VALID_CODES)
+    """Exactly W, S or U; null is not in the domain."""
+    return F.coalesce(F.col("service_code").isin(*VALID_CODES), F.lit(False))
 
 
 def trip_routes(typed: DataFrame) -> DataFrame:
