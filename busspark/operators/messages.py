@@ -20,6 +20,9 @@ from ..sources.topics import distinct_records
 # Standard JSON only: no single quotes, NaN or Infinity.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Set by the JSON reader when a payload is not one well-formed object.
+CORRUPT = "_corrupt_payload"
+
 DEAD_LETTER_COLUMNS = ["topic", "partition", "offset", "batch_date", "reason", "payload"]
 
 
@@ -27,23 +30,46 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def payload_problem(value: Column) -> Column:
+def parse_payload(value: Column, schema: T.StructType) -> Column:
+    """One strict parse of the payload into `schema` plus the corrupt-payload marker."""
+    with_marker = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    options = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    return F.from_json(payload_text(value), with_marker, options)
+
+
+def _nothing_after(text: Column) -> Column:
+    """No trailing text after the first JSON value: the value parses inside both an
+    array and an object wrapper (a stray bracket or comma breaks at least one)."""
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce((in_array == 1) & in_object.isNotNull(), F.lit(False))
+
+
+def _single_strict_value(text: Column) -> Column:
+    """Strictly valid JSON of any kind with nothing after it (used only for rejected payloads)."""
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(
+        in_array.isNotNull() & (F.size(in_array) == 1) & _nothing_after(text), F.lit(False)
+    )
+
+
+def payload_problem(value: Column, parsed: Column) -> Column:
     """Why a payload is not one JSON object, or null when it is.
 
     null_value, not_utf8, not_json (malformed, empty, trailing text) or
-    not_object (valid JSON of another kind).
+    not_object (valid JSON of another kind). `parsed` is parse_payload(value).
+    Conditions are evaluated in order, so the costlier checks only run for the
+    few payloads that fail the strict parse.
     """
     text = payload_text(value)
-    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    in_object = F.from_json(
-        F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", STRICT_JSON
-    )
-    single_value = in_array.isNotNull() & (F.size(in_array) == 1) & in_object.isNotNull()
+    corrupt = parsed.getField(CORRUPT).isNotNull()
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(~single_value, F.lit("not_json"))
-        .when(~text.rlike(r"^\s*\{"), F.lit("not_object"))
+        .when(~corrupt & _nothing_after(text), F.lit(None).cast("string"))
+        .when(~corrupt, F.lit("not_json"))
+        .when(_single_strict_value(text), F.lit("not_object"))
+        .otherwise(F.lit("not_json"))
     )
 
 
@@ -52,28 +78,29 @@ def batch_date(key: Column) -> Column:
     return F.try_to_date(key.cast("string"), "yyyy-MM-dd")
 
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Distinct records with their batch date and payload problem (null when good)."""
-    return distinct_records(messages).select(
+def classify(messages: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Distinct records with batch date, parsed payload (`_json`) and problem (null when good)."""
+    parsed = parse_payload(F.col("value"), schema or T.StructType([]))
+    records = distinct_records(messages).select(
         "topic",
         "partition",
         "offset",
         batch_date(F.col("key")).alias("batch_date"),
         F.col("timestamp").alias("sent_at"),
         "value",
-        payload_problem(F.col("value")).alias("reason"),
+        parsed.alias("_json"),
     )
+    return records.withColumn("reason", payload_problem(F.col("value"), F.col("_json")))
 
 
 def _decode(classified: DataFrame, schema: T.StructType, fields: list[str]) -> DataFrame:
-    parsed = F.from_json(payload_text(F.col("value")), schema, STRICT_JSON)
     return classified.filter(F.col("reason").isNull()).select(
         "topic",
         "partition",
         "offset",
         "batch_date",
         "sent_at",
-        *[parsed.getField(f).alias(f) for f in fields],
+        *[F.col("_json").getField(f).alias(f) for f in fields],
     )
 
 
@@ -83,12 +110,12 @@ def decode_breadcrumbs(messages: DataFrame) -> DataFrame:
     Numbers keep their JSON text, null or missing members are null, other
     members are ignored.
     """
-    return _decode(classify(messages), RAW_CRUMB, CRUMB_FIELDS)
+    return _decode(classify(messages, RAW_CRUMB), RAW_CRUMB, CRUMB_FIELDS)
 
 
 def decode_stop_events(messages: DataFrame) -> DataFrame:
     """One row per good record: trip_id, route_num, direction, service_key as text."""
-    return _decode(classify(messages), RAW_STOP, STOP_FIELDS)
+    return _decode(classify(messages, RAW_STOP), RAW_STOP, STOP_FIELDS)
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:

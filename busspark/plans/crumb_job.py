@@ -75,7 +75,7 @@ def run_breadcrumb_job(
         name: f"{store_dir}/{name}"
         for name in ["dead_letters", "typing_quarantine", "readings", "rule_report", "BreadCrumb", "Trip"]
     }
-    classified = messages.classify(messages_df)
+    classified = messages.classify(messages_df, messages.RAW_CRUMB)
     write_by_date(
         classified.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "batch_date", "reason", F.col("value").alias("payload")

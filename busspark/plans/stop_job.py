@@ -65,7 +65,7 @@ def run_stop_job(
     run_id = run_id or uuid.uuid4().hex[:12]
     paths = {n: f"{store_dir}/{n}" for n in ["dead_letters", "events", "rule_report", "Stop", "snapshots"]}
     stage = f"{store_dir}/events_stage/run={run_id}"
-    classified = messages.classify(messages_df)
+    classified = messages.classify(messages_df, messages.RAW_STOP)
     write_by_date(
         classified.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "batch_date", "reason", F.col("value").alias("payload")

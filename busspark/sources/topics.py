@@ -20,12 +20,15 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per record: rows repeating a (topic, partition, offset) are copies.
+    """One row per record.
 
-    A hash aggregate on the record id; its keys spread evenly over the cluster
-    and partial aggregation drops copies before the shuffle.
+    Rows that share (topic, partition, offset) are copies of one record, equal
+    in every column, so a whole-row distinct keeps exactly one of them. It runs
+    as a hash aggregate (binary columns are grouping keys, not buffers, so no
+    sort fallback); partial aggregation drops copies before the shuffle, and
+    the record id spreads rows evenly over the cluster.
     """
-    return messages.dropDuplicates(RECORD_ID)
+    return messages.select(*[c for c in messages.columns]).distinct()
 
 
 def subscribe(
