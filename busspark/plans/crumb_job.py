@@ -17,7 +17,7 @@ from ..operators import crumb_rules, messages, readings
 from ..operators.batches import BATCH_KEY
 from ..schemas import BREADCRUMB, TRIP
 from ..session import new_run_dir, table_path
-from ..sources.files import read_dated, write_by_date
+from ..sources.files import empty_missing_dates, read_dated, write_by_date
 from ..sources.topics import read_topic_table
 
 CRUMB_TOPIC = "crumb_messages"
@@ -61,6 +61,7 @@ def run_breadcrumb_job(
     profile: str = "intended",
     zone: str = ZONE,
     run_id: str | None = None,
+    dates: list | None = None,
 ) -> dict[str, str]:
     """Runs the whole job over every batch in `messages_df` and writes its tables.
 
@@ -84,7 +85,7 @@ def run_breadcrumb_job(
         "batch_date",
     )
     good = messages._decode(classified, messages.RAW_CRUMB, messages.CRUMB_FIELDS)
-    return load_decoded(good, store_dir, profile, zone, run_id, paths)
+    return load_decoded(good, store_dir, profile, zone, run_id, paths, dates)
 
 
 def load_decoded(
@@ -94,11 +95,14 @@ def load_decoded(
     zone: str = ZONE,
     run_id: str | None = None,
     paths: dict[str, str] | None = None,
+    dates: list | None = None,
 ) -> dict[str, str]:
     """The job from decoded readings on: typing quarantine, validation, report and loads.
 
     `good` has partition, offset, batch_date, sent_at and the fourteen texts;
-    arrival order is (sent_at, partition, offset).
+    arrival order is (sent_at, partition, offset). `dates`, when given, lists
+    the batch dates being recomputed; those that end up without rows in a
+    table have their old partition emptied.
     """
     spark = good.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
@@ -117,8 +121,15 @@ def load_decoded(
     if profile == "intended":
         write_by_date(crumb_rules.rule_report(crumb_rules._keyed(staged)), paths["rule_report"], "batch_date")
     kept = crumb_rules.kept(staged)
-    write_by_date(breadcrumb_table(kept, zone), paths["BreadCrumb"], "batch_date")
-    write_by_date(trip_table(kept, zone), paths["Trip"], "batch_date")
+    crumbs = breadcrumb_table(kept, zone)
+    trips = trip_table(kept, zone)
+    write_by_date(crumbs, paths["BreadCrumb"], "batch_date")
+    write_by_date(trips, paths["Trip"], "batch_date")
+    if dates is not None:
+        written = spark.read.schema(checked.schema).parquet(stage)
+        empty_missing_dates(written, paths["readings"], "batch_date", dates)
+        empty_missing_dates(breadcrumb_table(crumb_rules.kept(written), zone), paths["BreadCrumb"], "batch_date", dates)
+        empty_missing_dates(trip_table(crumb_rules.kept(written), zone), paths["Trip"], "batch_date", dates)
     return paths
 
 

@@ -11,7 +11,7 @@ from ..operators import messages, stop_events
 from ..operators.batches import BATCH_KEY
 from ..schemas import STOP
 from ..session import new_run_dir, table_path
-from ..sources.files import read_dated, write_by_date
+from ..sources.files import empty_missing_dates, read_dated, write_by_date
 from ..sources.topics import read_topic_table
 
 STOP_TOPIC = "stop_messages"
@@ -56,7 +56,11 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_stop_job(
-    messages_df: DataFrame, store_dir: str, profile: str = "intended", run_id: str | None = None
+    messages_df: DataFrame,
+    store_dir: str,
+    profile: str = "intended",
+    run_id: str | None = None,
+    dates: list | None = None,
 ) -> dict[str, str]:
     """Runs the stop job over every batch and writes dead_letters, events (with
     outcomes), rule_report, Stop and dated JSON snapshots, each replaced per
@@ -82,6 +86,9 @@ def run_stop_job(
         write_by_date(stop_events.stop_rule_report(staged), paths["rule_report"], "batch_date")
     write_by_date(stop_table(staged), paths["Stop"], "batch_date")
     write_snapshots(staged, paths["snapshots"])
+    if dates is not None:
+        empty_missing_dates(stop_table(staged), paths["Stop"], "batch_date", dates)
+        empty_missing_dates(snapshot_rows(staged), paths["snapshots"], "snapshot_date", dates, fmt="json")
     return paths
 
 

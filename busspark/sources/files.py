@@ -25,6 +25,25 @@ def write_by_date(df: DataFrame, path: str, date_col: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def empty_missing_dates(
+    df: DataFrame, path: str, date_col: str, dates: list, fmt: str = "parquet"
+) -> None:
+    """Empties the partitions of `dates` that `df` has no rows for.
+
+    Dynamic overwrite cannot replace a partition with nothing, so when a
+    recomputed batch keeps no rows its old partition is overwritten with an
+    empty file. `dates` is a short list (the dates of one micro-batch).
+    """
+    present = {r[0] for r in df.select(date_col).distinct().collect()}
+    data_schema = T.StructType([f for f in df.schema.fields if f.name != date_col])
+    empty = df.sparkSession.createDataFrame([], data_schema)
+    for d in dates:
+        if d in present:
+            continue
+        folder = d.isoformat() if d is not None else "__HIVE_DEFAULT_PARTITION__"
+        empty.write.mode("overwrite").format(fmt).save(f"{path}/{date_col}={folder}")
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Appends rows, creating the table if absent."""
     df.write.mode("append").format(fmt).save(path)

@@ -28,7 +28,7 @@ from ..plans.stop_job import run_stop_job
 from ..schemas import MESSAGE
 
 
-def _landed_batches(batch_df: DataFrame, landed_dir: str, epoch_id: int) -> DataFrame:
+def _landed_batches(batch_df: DataFrame, landed_dir: str, epoch_id: int) -> tuple[DataFrame, list]:
     """Lands a micro-batch and returns every landed record of the dates it touched.
 
     Landed records are partitioned by batch and epoch: a replayed epoch
@@ -51,7 +51,17 @@ def _landed_batches(batch_df: DataFrame, landed_dir: str, epoch_id: int) -> Data
     landed = spark.read.schema(schema).parquet(landed_dir)
     # The dates of one trigger: a short list, used as a partition filter.
     touched = [r[0] for r in landed.filter(F.col("epoch") == epoch_id).select("_batch").distinct().collect()]
-    return landed.filter(F.col("_batch").isin(touched)).select(*MESSAGE.fieldNames())
+    dates = [_date_of(k) for k in touched]
+    return landed.filter(F.col("_batch").isin(touched)).select(*MESSAGE.fieldNames()), dates
+
+
+def _date_of(batch: int):
+    """The batch date of a batch key (None for records without a date)."""
+    import datetime as dt
+
+    if batch == -(2**31):
+        return None
+    return dt.date(1970, 1, 1) + dt.timedelta(days=batch)
 
 
 def start_breadcrumb_stream(
@@ -66,8 +76,8 @@ def start_breadcrumb_stream(
     landed_dir = f"{store_dir}/landed"
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        records = _landed_batches(batch_df, landed_dir, epoch_id)
-        run_breadcrumb_job(records, store_dir, profile, zone, run_id=f"epoch-{epoch_id}")
+        records, dates = _landed_batches(batch_df, landed_dir, epoch_id)
+        run_breadcrumb_job(records, store_dir, profile, zone, run_id=f"epoch-{epoch_id}", dates=dates)
 
     writer = messages_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -84,8 +94,8 @@ def start_stop_stream(
     landed_dir = f"{store_dir}/landed"
 
     def process(batch_df: DataFrame, epoch_id: int) -> None:
-        records = _landed_batches(batch_df, landed_dir, epoch_id)
-        run_stop_job(records, store_dir, profile, run_id=f"epoch-{epoch_id}")
+        records, dates = _landed_batches(batch_df, landed_dir, epoch_id)
+        run_stop_job(records, store_dir, profile, run_id=f"epoch-{epoch_id}", dates=dates)
 
     writer = messages_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
