@@ -93,14 +93,32 @@ def classify(messages: DataFrame, schema: T.StructType | None = None) -> DataFra
     return records.withColumn("reason", payload_problem(F.col("value"), F.col("_json")))
 
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def member_text(parsed: Column, payload: Column, member: str) -> Column:
+    """A member as text, with JSON numbers kept exactly as written.
+
+    The JSON reader re-renders fractional numbers (164.50 becomes 164.5,
+    170969190.0 becomes 1.7096919E8). For those members only, the number token
+    is read back from the payload and used when it denotes the same value.
+    """
+    rendered = parsed.getField(member)
+    fractional = rendered.rlike(f"^{_NUMBER}$") & rendered.rlike("[.eE]")
+    token = F.regexp_extract(payload, f'"{member}"\\s*:\\s*({_NUMBER})\\s*[,}}\\]]', 1)
+    same = token.try_cast("double") == rendered.try_cast("double")
+    return F.when(fractional & (token != "") & F.coalesce(same, F.lit(False)), token).otherwise(rendered)
+
+
 def _decode(classified: DataFrame, schema: T.StructType, fields: list[str]) -> DataFrame:
+    text = payload_text(F.col("value"))
     return classified.filter(F.col("reason").isNull()).select(
         "topic",
         "partition",
         "offset",
         "batch_date",
         "sent_at",
-        *[F.col("_json").getField(f).alias(f) for f in fields],
+        *[member_text(F.col("_json"), text, f).alias(f) for f in fields],
     )
 
 
