@@ -9,6 +9,7 @@ per-chunk summary, which is small (one row per occupied time slice).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +23,28 @@ def arrival_key() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL])
 
 
+CHUNK = "_chunk"
+
+
 def with_previous(
-    rows: DataFrame, group: list[str], value: str, chunk_micros: int = CHUNK_MICROS
+    rows: DataFrame,
+    group: list[str],
+    value: str,
+    chunk_micros: int = CHUNK_MICROS,
+    keep_chunk: bool = False,
+    cache: list | None = None,
 ) -> DataFrame:
     """Adds prev_<value>: the value of the row just before in the group's arrival order.
 
     Exact: inside a chunk a window supplies the predecessor; the first row of a
-    chunk takes the last value of the group's previous occupied chunk.
+    chunk takes the last value of the group's previous occupied chunk. The
+    result stays hash-partitioned by (group, chunk); keep_chunk keeps the
+    chunk column so later joins on those keys need no further shuffle.
+
+    The windowed rows are persisted (memory, then disk): the chunk summary and
+    the boundary join read them with their partitioning, so the rows are
+    shuffled once. Pass `cache` to collect the persisted frame for release
+    once the result is materialised; a lost block is recomputed from lineage.
     """
     chunk = F.floor(F.unix_micros(F.col("sent_at")) / F.lit(chunk_micros)).alias("_chunk")
     keyed = rows.withColumn("_chunk", chunk)
@@ -37,6 +53,9 @@ def with_previous(
     keyed = keyed.withColumn("_prev_in_chunk", F.lag(value).over(in_chunk)).withColumn(
         "_first_in_chunk", F.row_number().over(in_chunk) == 1
     )
+    if cache is not None:
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+        cache.append(keyed)
     summary = keyed.groupBy(*chunk_keys).agg(F.max_by(F.col(value), arrival_key()).alias("_last"))
     chunk_order = Window.partitionBy(*group).orderBy("_chunk")
     boundary = summary.select(
@@ -44,6 +63,5 @@ def with_previous(
     )
     joined = keyed.join(boundary, on=chunk_keys, how="left")
     prev = F.when(F.col("_first_in_chunk"), F.col("_prev_chunk_last")).otherwise(F.col("_prev_in_chunk"))
-    return joined.withColumn(f"prev_{value}", prev).drop(
-        "_chunk", "_prev_in_chunk", "_first_in_chunk", "_prev_chunk_last"
-    )
+    out = joined.withColumn(f"prev_{value}", prev).drop("_prev_in_chunk", "_first_in_chunk", "_prev_chunk_last")
+    return out if keep_chunk else out.drop(CHUNK)

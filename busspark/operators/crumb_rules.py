@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import MAX_HEADING, MAX_SPEED_MPH, MAX_TRIP_SPAN_M, MIN_MEAN_SATELLITES
-from .arrival import ARRIVAL, arrival_key, with_previous
+from .arrival import CHUNK, arrival_key, with_previous
 from .batches import BATCH_KEY, batch_key
 from .readings import READING_FIELDS
 
@@ -201,11 +201,34 @@ def _batch_switch(rows: DataFrame, name: str, condition) -> DataFrame:
     return rows.join(F.broadcast(switch), on=BATCH_KEY, how="left")
 
 
-def _mark_odometer(rows: DataFrame) -> DataFrame:
-    alive = rows.filter(F.col("outcome").isNull())
-    failing = _odometer_failures(alive).select(*TRIP_KEY, F.lit(True).alias("_odometer_failed"))
-    marked = rows.join(failing, on=TRIP_KEY, how="left")
-    return _mark(marked, "monotonic_odometer", F.col("_odometer_failed")).drop("_odometer_failed")
+def _mark_odometer(rows: DataFrame, cache: list | None = None) -> DataFrame:
+    """Marks every alive reading of a (batch, trip) whose odometer is missing or falls.
+
+    Failing trips are found from per-chunk figures and turned back into
+    per-chunk flags, which join the readings on the chunk keys they are
+    already partitioned by: the readings are shuffled once, by (batch, trip,
+    time slice), however many readings one trip holds.
+    """
+    candidate = F.col("outcome").isNull() & F.col("trip_id").isNotNull()
+    others = rows.filter(~candidate)
+    stepped = with_previous(rows.filter(candidate), TRIP_KEY, "meters", keep_chunk=True, cache=cache)
+    chunk_keys = [*TRIP_KEY, CHUNK]
+    per_chunk = stepped.groupBy(*chunk_keys).agg(
+        F.count_if(F.col("meters").isNull()).alias("_nulls"),
+        F.count_if(F.col("meters") < F.col("prev_meters")).alias("_falls"),
+    )
+    failing = (
+        per_chunk.groupBy(*TRIP_KEY)
+        .agg(F.sum("_nulls").alias("_nulls"), F.sum("_falls").alias("_falls"))
+        .filter((F.col("_nulls") > 0) | (F.col("_falls") > 0))
+        .select(*TRIP_KEY)
+    )
+    flags = per_chunk.select(*chunk_keys).join(failing, on=TRIP_KEY, how="inner").withColumn(
+        "_odometer_failed", F.lit(True)
+    )
+    marked = stepped.join(flags, on=chunk_keys, how="left")
+    marked = _mark(marked, "monotonic_odometer", F.col("_odometer_failed"))
+    return marked.drop("_odometer_failed", CHUNK, "prev_meters").unionByName(others)
 
 
 def _mark_repeats(rows: DataFrame) -> DataFrame:
@@ -239,7 +262,10 @@ def validate_breadcrumbs(
     if profile == "intended":
         rows = _mark(rows, "require_position", ~has_position())
     rows = _mark(rows, "limit_speed", ~below_speed_limit(max_mph) | F.col("speed").isNull())
-    rows = stage_boundary(_mark_odometer(rows))
+    cached: list = []
+    rows = stage_boundary(_mark_odometer(rows, cached))
+    for df in cached:
+        df.unpersist()
 
     if profile == "intended":
         rows = _mark(rows, "limit_heading", ~heading_in_range())
