@@ -309,3 +309,167 @@ def validate_stops(rows: list[dict], profile: str = "intended") -> dict:
         for r in alive:
             outcome[(r["partition"], r["offset"])] = "kept"
     return outcome
+
+
+# ---------------------------------------------------------------- loads and reports
+
+PACIFIC = "US/Pacific"
+
+
+def event_time(service_date, act_time):
+    """UTC-naive event instant: Pacific midnight of the operating day plus elapsed seconds."""
+    from zoneinfo import ZoneInfo
+
+    if service_date is None or act_time is None:
+        return None
+    midnight = dt.datetime.combine(service_date, dt.time(0), tzinfo=ZoneInfo(PACIFIC))
+    return (midnight.astimezone(dt.timezone.utc) + dt.timedelta(seconds=act_time)).replace(tzinfo=None)
+
+
+def day_class(ts):
+    from zoneinfo import ZoneInfo
+
+    if ts is None:
+        return "Weekday"
+    local = ts.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(PACIFIC))
+    return {5: "Saturday", 6: "Sunday"}.get(local.weekday(), "Weekday")
+
+
+def breadcrumb_load(rows, outcome):
+    out = set()
+    for r in rows:
+        if outcome[(r["partition"], r["offset"])] == "kept":
+            ts = event_time(r["service_date"], r["act_time"])
+            out.add((r["batch_date"], ts, r["latitude"], r["longitude"], r["direction"], r["speed"], r["trip_id"]))
+    return out
+
+
+def trip_load(rows, outcome):
+    out = set()
+    for r in rows:
+        if outcome[(r["partition"], r["offset"])] == "kept":
+            ts = event_time(r["service_date"], r["act_time"])
+            out.add((r["batch_date"], r["trip_id"], 0 if r["stop_event_id"] is not None else None, r["vehicle_id"],
+                     day_class(ts), 0 if r["direction"] is not None else None))
+    return out
+
+
+def rule_report(rows, outcome):
+    order = ["require_position", "limit_speed", "monotonic_odometer", "limit_heading", "repeated_reading",
+             "nonnegative_time"]
+    stage = {name: i for i, name in enumerate(order)}
+    rep = {}
+    trips = {}
+    for r in rows:
+        b = r["batch_date"]
+        o = outcome[(r["partition"], r["offset"])]
+        st = stage.get(o, len(order))
+        c = rep.setdefault(b, {k: 0 for k in order + ["speed_heading", "satellite_mean", "trip_distance", "single_vehicle"]})
+        c.setdefault("_odo", set())
+        if o in order and o != "monotonic_odometer":
+            c[o] += 1
+        if o == "monotonic_odometer":
+            c["_odo"].add(r["trip_id"])
+        if st > 0 and r["speed_missing"] != (r["direction"] is None):
+            c["speed_heading"] += 1
+        if st >= stage["nonnegative_time"] and r["trip_id"] is not None:
+            trips.setdefault((b, r["trip_id"]), []).append(r)
+    for (b, _), rs in trips.items():
+        sats = [r["satellites"] for r in rs if r["satellites"] is not None]
+        meters = [r["meters"] for r in rs if r["meters"] is not None]
+        vehicles = {r["vehicle_id"] for r in rs if r["vehicle_id"] is not None}
+        if sats and sum(sats) / len(sats) <= 8:
+            rep[b]["satellite_mean"] += 1
+        if meters and max(meters) - min(meters) > 300000:
+            rep[b]["trip_distance"] += 1
+        if len(vehicles) > 1:
+            rep[b]["single_vehicle"] += 1
+    out = {}
+    for b, c in rep.items():
+        c["monotonic_odometer"] = len(c.pop("_odo"))
+        for k, v in c.items():
+            out[(b, k)] = v
+    return out
+
+
+def stop_load(rows, outcome, keep_repeats=False):
+    labels = {"W": "Weekday", "S": "Saturday"}
+    out = [] if keep_repeats else set()
+    for r in rows:
+        if outcome[(r["partition"], r["offset"])] == "kept":
+            t = (r["batch_date"], r["trip_id"], r["route_id"], labels.get(r["code"], "Sunday"), r["direction"])
+            out.append(t) if keep_repeats else out.add(t)
+    return out
+
+
+# ---------------------------------------------------------------- pages
+
+def parse_page(html: str):
+    """(headings, tables) of a page with the standard library's HTML parser.
+
+    headings: list of heading texts; tables: list of lists of rows of cell texts.
+    """
+    from html.parser import HTMLParser
+
+    class P(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.headings, self.tables = [], []
+            self.in_h3 = False
+            self.cell = None
+            self.row = None
+
+        def handle_starttag(self, tag, attrs):
+            if tag == "h3":
+                self.in_h3 = True
+                self.headings.append("")
+            elif tag == "table":
+                self.tables.append([])
+            elif tag == "tr" and self.tables:
+                self.row = []
+                self.tables[-1].append(self.row)
+            elif tag in ("td", "th") and self.row is not None:
+                self.cell = ""
+
+        def handle_endtag(self, tag):
+            if tag == "h3":
+                self.in_h3 = False
+            elif tag in ("td", "th") and self.cell is not None:
+                self.row.append(self.cell.strip())
+                self.cell = None
+
+        def handle_data(self, data):
+            if self.in_h3:
+                self.headings[-1] += data
+            if self.cell is not None:
+                self.cell += data
+
+    p = P()
+    p.feed(html)
+    return p.headings, p.tables
+
+
+def trip_number(heading):
+    m = re.search(r"[0-9]{9}", heading)
+    return int(m.group(0)) if m else None
+
+
+def stop_fields(table):
+    if len(table) < 2:
+        return (None, None, None)
+    cells = table[1]
+
+    def cell(i):
+        return cells[i] if i < len(cells) else None
+
+    route, direction, code = cell(3), cell(4), cell(5)
+
+    def number(c):
+        if c is None or c == "":
+            return None
+        try:
+            return int(c)
+        except ValueError:
+            return None
+
+    return (number(route), number(direction), None if code is None else (code if code != "" else "nan"))
