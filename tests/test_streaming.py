@@ -1,0 +1,47 @@
+"""Streaming forms of the batch operators."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from busspark.operators import batching
+from busspark.schemas import MESSAGE
+from busspark.session import new_run_dir
+
+
+def test_session_batches_match_batch_form(spark):
+    # Made-up send times: a pause of 12 s splits the first key's records in two.
+    base = dt.datetime(2024, 10, 22, 17, 0, 0)
+    offsets = [0, 3, 6, 18, 20, 1]
+    keys = ["2024-10-22"] * 5 + ["2024-10-23"]
+    rows = [(k.encode(), b"{}", "t", 0, i, base + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(zip(keys, offsets))]
+    folder = new_run_dir(spark, "session-test")
+    spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(f"{folder}/in")
+    stream = spark.readStream.schema(MESSAGE).parquet(f"{folder}/in")
+    q = (
+        batching.idle_gap_sessions(stream, lateness="0 seconds")
+        .writeStream.format("parquet")
+        .option("path", f"{folder}/out")
+        .option("checkpointLocation", f"{folder}/ckpt")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    # Closing the last sessions needs a later record to move the watermark.
+    later = [(b"2024-10-24", b"{}", "t", 0, 99, base + dt.timedelta(hours=2))]
+    spark.createDataFrame(later, MESSAGE).write.mode("append").parquet(f"{folder}/in")
+    q = (
+        batching.idle_gap_sessions(spark.readStream.schema(MESSAGE).parquet(f"{folder}/in"), lateness="0 seconds")
+        .writeStream.format("parquet")
+        .option("path", f"{folder}/out")
+        .option("checkpointLocation", f"{folder}/ckpt")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    streamed = {tuple(r) for r in spark.read.parquet(f"{folder}/out").collect()}
+    batch = {tuple(r) for r in batching.idle_gap_batches(spark.read.parquet(f"{folder}/in").filter(F.col("offset") < 99)).collect()}
+    assert streamed == batch
+    assert len(batch) == 3
