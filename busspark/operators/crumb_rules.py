@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import MAX_HEADING, MAX_SPEED_MPH, MAX_TRIP_SPAN_M, MIN_MEAN_SATELLITES
+from ..session import new_run_dir
 from .arrival import CHUNK, arrival_key, with_previous
 from .batches import BATCH_KEY, batch_key
 from .readings import READING_FIELDS
@@ -242,13 +243,18 @@ def _mark_repeats(rows: DataFrame) -> DataFrame:
 
 
 def stage_boundary(df: DataFrame) -> DataFrame:
-    """Materialises a stage's rows in the shared checkpoint folder.
+    """Writes a stage's rows as a Parquet table in the shared folder and reads it back.
 
     Each rule reads the survivors of the one before on both sides of a join;
     cutting the lineage here keeps plans linear in the number of rules and
     lets a lost executor resume from the last stage instead of the topic.
+    One write job per stage (an eager checkpoint() would compute the rows
+    twice: once to count them and once to save them).
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'validation-stage')}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def validate_breadcrumbs(

@@ -96,29 +96,47 @@ def classify(messages: DataFrame, schema: T.StructType | None = None) -> DataFra
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def member_text(parsed: Column, payload: Column, member: str) -> Column:
+def has_fractional_number(payload: Column) -> Column:
+    """Whether a payload holds a member whose value is a number with a fraction or exponent."""
+    return payload.rlike(r":\s*-?[0-9]+[.eE]")
+
+
+def member_text(parsed: Column, payload: Column, member: str, fractional_payload: Column) -> Column:
     """A member as text, with JSON numbers kept exactly as written.
 
     The JSON reader re-renders fractional numbers (164.50 becomes 164.5,
-    170969190.0 becomes 1.7096919E8). For those members only, the number token
-    is read back from the payload and used when it denotes the same value.
+    170969190.0 becomes 1.7096919E8). For payloads holding such a number
+    (one regular expression per record) and members rendered as one, the
+    number token is read back from the payload. The token appears once,
+    inside the branch, so it is only extracted where needed.
     """
     rendered = parsed.getField(member)
-    fractional = rendered.rlike(f"^{_NUMBER}$") & rendered.rlike("[.eE]")
+    fractional = fractional_payload & rendered.rlike(f"^{_NUMBER}$") & rendered.rlike("[.eE]")
     token = F.regexp_extract(payload, f'"{member}"\\s*:\\s*({_NUMBER})\\s*[,}}\\]]', 1)
-    same = token.try_cast("double") == rendered.try_cast("double")
-    return F.when(fractional & (token != "") & F.coalesce(same, F.lit(False)), token).otherwise(rendered)
+    return F.when(fractional, F.coalesce(F.nullif(token, F.lit("")), rendered)).otherwise(rendered)
 
 
 def _decode(classified: DataFrame, schema: T.StructType, fields: list[str]) -> DataFrame:
+    """Good records with their members as text.
+
+    The members are produced by a generator (inline of a one-element array):
+    predicates on them are then never pushed below it, so later filters on
+    typed values cannot copy the JSON parse into their conditions once per
+    reference; each member is computed once per record.
+    """
     text = payload_text(F.col("value"))
-    return classified.filter(F.col("reason").isNull()).select(
-        "topic",
-        "partition",
-        "offset",
-        "batch_date",
-        "sent_at",
-        *[member_text(F.col("_json"), text, f).alias(f) for f in fields],
+    members = F.struct(*[member_text(F.col("_json"), text, f, F.col("_fractional")).alias(f) for f in fields])
+    return (
+        classified.filter(F.col("reason").isNull())
+        .withColumn("_fractional", has_fractional_number(text))
+        .select(
+            "topic",
+            "partition",
+            "offset",
+            "batch_date",
+            "sent_at",
+            F.inline(F.array(members)),
+        )
     )
 
 

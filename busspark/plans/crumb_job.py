@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,9 @@ def run_breadcrumb_job(
         name: f"{store_dir}/{name}"
         for name in ["dead_letters", "typing_quarantine", "readings", "rule_report", "BreadCrumb", "Trip"]
     }
-    classified = messages.classify(messages_df, messages.RAW_CRUMB)
+    # Dead letters, quarantine and validation all read the classified records:
+    # dedupe and parse them once (memory, then disk; recomputed if a block is lost).
+    classified = messages.classify(messages_df, messages.RAW_CRUMB).persist(StorageLevel.MEMORY_AND_DISK)
     write_by_date(
         classified.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "batch_date", "reason", F.col("value").alias("payload")
@@ -85,7 +88,10 @@ def run_breadcrumb_job(
         "batch_date",
     )
     good = messages._decode(classified, messages.RAW_CRUMB, messages.CRUMB_FIELDS)
-    return load_decoded(good, store_dir, profile, zone, run_id, paths, dates)
+    try:
+        return load_decoded(good, store_dir, profile, zone, run_id, paths, dates)
+    finally:
+        classified.unpersist()
 
 
 def load_decoded(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def run_stop_job(
     run_id = run_id or uuid.uuid4().hex[:12]
     paths = {n: f"{store_dir}/{n}" for n in ["dead_letters", "events", "rule_report", "Stop", "snapshots"]}
     stage = f"{store_dir}/events_stage/run={run_id}"
-    classified = messages.classify(messages_df, messages.RAW_STOP)
+    classified = messages.classify(messages_df, messages.RAW_STOP).persist(StorageLevel.MEMORY_AND_DISK)
     write_by_date(
         classified.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "batch_date", "reason", F.col("value").alias("payload")
@@ -89,6 +90,7 @@ def run_stop_job(
     if dates is not None:
         empty_missing_dates(stop_table(staged), paths["Stop"], "batch_date", dates)
         empty_missing_dates(snapshot_rows(staged), paths["snapshots"], "snapshot_date", dates, fmt="json")
+    classified.unpersist()
     return paths
 
 
