@@ -7,7 +7,7 @@ satellite_mean, trip_distance, single_vehicle) only report.
 
 Two profiles:
   intended  the rule as its description states it (default);
-  observed  the rows the original consumer actually kept, where several rules
+  observed  the rows the legacy loader kept, where several rules
             act on the whole batch only when some row in it fails.
 
 Per-trip rules group by (batch, trip) and drop rows through joins keyed on the

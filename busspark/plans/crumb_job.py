@@ -161,7 +161,7 @@ def breadcrumb_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def breadcrumb_load_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """BreadCrumb as the original consumer's rules would have loaded it."""
+    """BreadCrumb as the legacy loader's batch-wide rules would have loaded it."""
     return _job_output(spark, tables_dir, "BreadCrumb", "observed")
 
 

@@ -110,7 +110,7 @@ def stop_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_load_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop as the original consumer's rules would have loaded it."""
+    """Stop as the legacy loader's batch-wide rules would have loaded it."""
     paths, _ = _job(spark, tables_dir, "observed")
     return read_dated(spark, paths["Stop"], STOP, "batch_date").select(*STOP_COLUMNS)
 
