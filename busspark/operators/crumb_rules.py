@@ -52,7 +52,7 @@ REPORT_RULES = [
 TRIP_KEY = [BATCH_KEY, "trip_id"]
 
 
-def _keyed(typed: DataFrame) -> DataFrame:
+def with_batch_key(typed: DataFrame) -> DataFrame:
     return typed.withColumn(BATCH_KEY, batch_key(F.col("batch_date")))
 
 
@@ -85,7 +85,7 @@ def nonnegative_time():
 
 def odometer_steps(typed: DataFrame) -> DataFrame:
     """Each reading's odometer against the previous reading of its trip and batch, in arrival order."""
-    rows = _keyed(typed).filter(F.col("trip_id").isNotNull())
+    rows = with_batch_key(typed).filter(F.col("trip_id").isNotNull())
     stepped = with_previous(rows, TRIP_KEY, "meters")
     return stepped.select(
         "partition",
@@ -117,7 +117,7 @@ def _odometer_failures(keyed: DataFrame) -> DataFrame:
 
 
 def monotonic_odometer_failures(typed: DataFrame) -> DataFrame:
-    return _odometer_failures(_keyed(typed)).drop(BATCH_KEY)
+    return _odometer_failures(with_batch_key(typed)).drop(BATCH_KEY)
 
 
 def _trip_stats(keyed: DataFrame) -> DataFrame:
@@ -137,23 +137,23 @@ def _trip_stats(keyed: DataFrame) -> DataFrame:
 
 
 def trip_quality_stats(typed: DataFrame) -> DataFrame:
-    return _trip_stats(_keyed(typed)).select(
+    return _trip_stats(with_batch_key(typed)).select(
         "batch_date", "trip_id", "readings", "mean_satellites", "span", "n_vehicles", "vehicles"
     )
 
 
 def satellite_mean_warnings(typed: DataFrame, above: float = MIN_MEAN_SATELLITES) -> DataFrame:
-    stats = _trip_stats(_keyed(typed))
+    stats = _trip_stats(with_batch_key(typed))
     return stats.filter(F.col("mean_satellites") <= above).select("batch_date", "trip_id", "mean_satellites")
 
 
 def trip_distance_warnings(typed: DataFrame, max_m: int = MAX_TRIP_SPAN_M) -> DataFrame:
-    stats = _trip_stats(_keyed(typed))
+    stats = _trip_stats(with_batch_key(typed))
     return stats.filter(F.col("span") > max_m).select("batch_date", "trip_id", "span")
 
 
 def single_vehicle_warnings(typed: DataFrame) -> DataFrame:
-    stats = _trip_stats(_keyed(typed))
+    stats = _trip_stats(with_batch_key(typed))
     return stats.filter(F.col("n_vehicles") > 1).select("batch_date", "trip_id", "n_vehicles", "vehicles")
 
 
@@ -164,7 +164,7 @@ def repeated_reading_groups(typed: DataFrame) -> DataFrame:
     copies costs one row per map task.
     """
     return (
-        _keyed(typed)
+        with_batch_key(typed)
         .groupBy(BATCH_KEY, *READING_FIELDS)
         .agg(
             F.min(arrival_key()).alias("_first"),
@@ -263,7 +263,7 @@ def validate_breadcrumbs(
     """Every typed reading with outcome: 'kept' or the name of the rule that dropped it."""
     if profile not in ("intended", "observed"):
         raise ValueError(f"unknown profile {profile!r}")
-    rows = stage_boundary(_keyed(typed).withColumn("outcome", F.lit(None).cast("string")))
+    rows = stage_boundary(with_batch_key(typed).withColumn("outcome", F.lit(None).cast("string")))
 
     if profile == "intended":
         rows = _mark(rows, "require_position", ~has_position())

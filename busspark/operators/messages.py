@@ -116,7 +116,7 @@ def member_text(parsed: Column, payload: Column, member: str, fractional_payload
     return F.when(fractional, F.coalesce(F.nullif(token, F.lit("")), rendered)).otherwise(rendered)
 
 
-def _decode(classified: DataFrame, schema: T.StructType, fields: list[str]) -> DataFrame:
+def decode_records(classified: DataFrame, fields: list[str]) -> DataFrame:
     """Good records with their members as text.
 
     The members are produced by a generator (inline of a one-element array):
@@ -146,12 +146,12 @@ def decode_breadcrumbs(messages: DataFrame) -> DataFrame:
     Numbers keep their JSON text, null or missing members are null, other
     members are ignored.
     """
-    return _decode(classify(messages, RAW_CRUMB), RAW_CRUMB, CRUMB_FIELDS)
+    return decode_records(classify(messages, RAW_CRUMB), CRUMB_FIELDS)
 
 
 def decode_stop_events(messages: DataFrame) -> DataFrame:
     """One row per good record: trip_id, route_num, direction, service_key as text."""
-    return _decode(classify(messages, RAW_STOP), RAW_STOP, STOP_FIELDS)
+    return decode_records(classify(messages, RAW_STOP), STOP_FIELDS)
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:

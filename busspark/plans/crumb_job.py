@@ -87,7 +87,7 @@ def run_breadcrumb_job(
         paths["dead_letters"],
         "batch_date",
     )
-    good = messages._decode(classified, messages.RAW_CRUMB, messages.CRUMB_FIELDS)
+    good = messages.decode_records(classified, messages.CRUMB_FIELDS)
     try:
         return load_decoded(good, store_dir, profile, zone, run_id, paths, dates)
     finally:
@@ -125,7 +125,7 @@ def load_decoded(
     write_by_date(staged, paths["readings"], "batch_date")
 
     if profile == "intended":
-        write_by_date(crumb_rules.rule_report(crumb_rules._keyed(staged)), paths["rule_report"], "batch_date")
+        write_by_date(crumb_rules.rule_report(crumb_rules.with_batch_key(staged)), paths["rule_report"], "batch_date")
     kept = crumb_rules.kept(staged)
     crumbs = breadcrumb_table(kept, zone)
     trips = trip_table(kept, zone)

@@ -78,7 +78,7 @@ def run_stop_job(
         paths["dead_letters"],
         "batch_date",
     )
-    good = messages._decode(classified, messages.RAW_STOP, messages.STOP_FIELDS)
+    good = messages.decode_records(classified, messages.STOP_FIELDS)
     checked = stop_events.validate_stop_events(stop_events.type_stop_events(good), profile)
     checked.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(checked.schema).parquet(stage)
