@@ -258,12 +258,21 @@ def stage_boundary(df: DataFrame) -> DataFrame:
 
 
 def validate_breadcrumbs(
-    typed: DataFrame, profile: str = "intended", max_mph: float = MAX_SPEED_MPH
+    typed: DataFrame,
+    profile: str = "intended",
+    max_mph: float = MAX_SPEED_MPH,
+    materialize_input: bool = True,
 ) -> DataFrame:
-    """Every typed reading with outcome: 'kept' or the name of the rule that dropped it."""
+    """Every typed reading with outcome: 'kept' or the name of the rule that dropped it.
+
+    materialize_input=False skips the first stage table, for input that is
+    already persisted or cheap to recompute.
+    """
     if profile not in ("intended", "observed"):
         raise ValueError(f"unknown profile {profile!r}")
-    rows = stage_boundary(with_batch_key(typed).withColumn("outcome", F.lit(None).cast("string")))
+    rows = with_batch_key(typed).withColumn("outcome", F.lit(None).cast("string"))
+    if materialize_input:
+        rows = stage_boundary(rows)
 
     if profile == "intended":
         rows = _mark(rows, "require_position", ~has_position())

@@ -89,7 +89,7 @@ def run_breadcrumb_job(
     )
     good = messages.decode_records(classified, messages.CRUMB_FIELDS)
     try:
-        return load_decoded(good, store_dir, profile, zone, run_id, paths, dates)
+        return load_decoded(good, store_dir, profile, zone, run_id, paths, dates, persisted=True)
     finally:
         classified.unpersist()
 
@@ -102,6 +102,7 @@ def load_decoded(
     run_id: str | None = None,
     paths: dict[str, str] | None = None,
     dates: list | None = None,
+    persisted: bool = False,
 ) -> dict[str, str]:
     """The job from decoded readings on: typing quarantine, validation, report and loads.
 
@@ -119,7 +120,10 @@ def load_decoded(
     stage = f"{store_dir}/readings_stage/run={run_id}"
     write_by_date(readings.typing_quarantine(good), paths["typing_quarantine"], "batch_date")
 
-    checked = crumb_rules.validate_breadcrumbs(readings.type_breadcrumbs(good), profile).drop(BATCH_KEY)
+    # The typed readings come from persisted records: no first stage table needed.
+    checked = crumb_rules.validate_breadcrumbs(
+        readings.type_breadcrumbs(good), profile, materialize_input=not persisted
+    ).drop(BATCH_KEY)
     checked.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(checked.schema).parquet(stage)
     write_by_date(staged, paths["readings"], "batch_date")
