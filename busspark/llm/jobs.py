@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busspark.llm import exact_dedup, language, sharding, token_counts
+from busspark.llm import exact_dedup, language, piece_sampling, sharding, token_counts
 from busspark.session import read_table
 
 SHARDS = 40
@@ -64,3 +64,16 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents equal but for white space, and which of each group stays."""
     return exact_dedup.exact_groups(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, with checksums of the text before and after."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = piece_sampling.decode_rows(piece_sampling.sample_pieces(documents, model), model)
+    return decoded.select(
+        F.col("id").alias("doc_id"),
+        "pieces",
+        F.size("pieces").alias("n_pieces"),
+        F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"),
+    )
