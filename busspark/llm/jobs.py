@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busspark.llm import exact_dedup, language, piece_sampling, sharding, token_counts
+from busspark.llm import exact_dedup, language, piece_sampling, sharding, token_counts, toxicity
 from busspark.session import read_table
 
 SHARDS = 40
@@ -77,3 +77,20 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("pieces").alias("n_pieces"),
         F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"),
     )
+
+
+def toxicity_model(documents: DataFrame, spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """A model learned from the labelled ones among the given documents."""
+    labels = read_table(spark, tables_dir, "labels")
+    return toxicity.train_toxicity(toxicity.labelled_sample(documents, labels))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = fold(5) == 0
+    model = toxicity_model(documents.where(~held_out), spark, tables_dir)
+    found = toxicity.score_toxicity(documents, model).withColumnRenamed("id", "doc_id")
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
