@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busspark.llm import exact_dedup, language, piece_sampling, sharding, token_counts, toxicity
+from busspark.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    piece_sampling,
+    sharding,
+    token_counts,
+    toxicity,
+)
 from busspark.session import read_table
 
 SHARDS = 40
@@ -94,3 +102,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, verbatim or lightly edited."""
+    documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_passages(documents, benchmark).withColumnsRenamed({"id": "doc_id", "item": "item_id"})
