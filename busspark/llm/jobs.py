@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from busspark.llm import (
     decontamination,
     exact_dedup,
+    jaccard_join,
     language,
     piece_sampling,
+    pseudo_likelihood,
     sharding,
     token_counts,
     toxicity,
@@ -108,3 +110,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, verbatim or lightly edited."""
     documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_passages(documents, benchmark).withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def shingle_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    found = jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a model trained on all of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = pseudo_likelihood.train_masked_model(documents)
+    return pseudo_likelihood.score_documents(documents, model).withColumnRenamed("id", "doc_id")
