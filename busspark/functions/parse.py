@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Operating day: two-digit day, three-letter month (any case), two-digit year.
-OPD_DATE_TEXT = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}$"
+OPD_DATE_TEXT = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}\z"
 # A whole number as a data-frame export writes it: 164 or 164.0.
-WHOLE_NUMBER_TEXT = r"^\s*-?[0-9]+(\.0*)?\s*$"
+WHOLE_NUMBER_TEXT = r"^\s*-?[0-9]+(\.0*)?\s*\z"
 
 
 def is_blank(text: Column) -> Column:

@@ -93,50 +93,30 @@ def classify(messages: DataFrame, schema: T.StructType | None = None) -> DataFra
     return records.withColumn("reason", payload_problem(F.col("value"), F.col("_json")))
 
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+#: A number outside quotes, after any run of strings and other text.
+BARE_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-]++)*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
 
-def has_fractional_number(payload: Column) -> Column:
-    """Whether a payload holds a member whose value is a number with a fraction or exponent."""
-    return payload.rlike(r":\s*-?[0-9]+[.eE]")
+def quoted_numbers(payload: Column) -> Column:
+    """A JSON payload with each number as a string, so that a reader keeps its exact text."""
+    return F.regexp_replace(payload, F.lit(BARE_NUMBER), F.lit('$1"$2"'))
 
 
-def member_text(parsed: Column, payload: Column, member: str, fractional_payload: Column) -> Column:
-    """A member as text, with JSON numbers kept exactly as written.
-
-    The JSON reader re-renders fractional numbers (164.50 becomes 164.5,
-    170969190.0 becomes 1.7096919E8). For payloads holding such a number
-    (one regular expression per record) and members rendered as one, the
-    number token is read back from the payload. The token appears once,
-    inside the branch, so it is only extracted where needed.
-    """
-    rendered = parsed.getField(member)
-    fractional = fractional_payload & rendered.rlike(f"^{_NUMBER}$") & rendered.rlike("[.eE]")
-    token = F.regexp_extract(payload, f'"{member}"\\s*:\\s*({_NUMBER})\\s*[,}}\\]]', 1)
-    return F.when(fractional, F.coalesce(F.nullif(token, F.lit("")), rendered)).otherwise(rendered)
-
-
-def decode_records(classified: DataFrame, fields: list[str]) -> DataFrame:
+def decode_records(classified: DataFrame, schema: T.StructType, fields: list[str]) -> DataFrame:
     """Good records with their members as text.
 
-    The members are produced by a generator (inline of a one-element array):
-    predicates on them are then never pushed below it, so later filters on
-    typed values cannot copy the JSON parse into their conditions once per
-    reference; each member is computed once per record.
+    Payloads that hold a bare number are parsed again with their numbers
+    quoted; the JSON reader would write 164.50 as 164.5. The members are produced by a
+    generator (inline of a one-element array): predicates on them are then never
+    pushed below it, so later filters on typed values cannot copy the JSON parse
+    into their conditions once per reference.
     """
     text = payload_text(F.col("value"))
-    members = F.struct(*[member_text(F.col("_json"), text, f, F.col("_fractional")).alias(f) for f in fields])
+    exact = F.when(text.rlike(r"[:\[,]\s*-?[0-9]"), parse_payload(quoted_numbers(text), schema)).otherwise(F.col("_json"))
     return (
         classified.filter(F.col("reason").isNull())
-        .withColumn("_fractional", has_fractional_number(text))
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            "batch_date",
-            "sent_at",
-            F.inline(F.array(members)),
-        )
+        .select("topic", "partition", "offset", "batch_date", "sent_at", F.inline(F.array(exact)))
+        .select("topic", "partition", "offset", "batch_date", "sent_at", *fields)
     )
 
 
@@ -146,12 +126,12 @@ def decode_breadcrumbs(messages: DataFrame) -> DataFrame:
     Numbers keep their JSON text, null or missing members are null, other
     members are ignored.
     """
-    return decode_records(classify(messages, RAW_CRUMB), CRUMB_FIELDS)
+    return decode_records(classify(messages, RAW_CRUMB), RAW_CRUMB, CRUMB_FIELDS)
 
 
 def decode_stop_events(messages: DataFrame) -> DataFrame:
     """One row per good record: trip_id, route_num, direction, service_key as text."""
-    return decode_records(classify(messages, RAW_STOP), STOP_FIELDS)
+    return decode_records(classify(messages, RAW_STOP), RAW_STOP, STOP_FIELDS)
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ leaves the others alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,7 +71,8 @@ def read_json_arrays(spark: SparkSession, folder: str, element_schema: T.StructT
     files = spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
     )
-    parsed = F.from_json(F.col("text"), T.ArrayType(element_schema), {"allowSingleQuotes": "false"})
+    elements = F.from_json(F.col("text"), T.ArrayType(element_schema), {"allowSingleQuotes": "false"})
+    parsed = F.when(is_json_array(F.col("text")), elements)
     dated = files.select(
         F.try_to_date(F.regexp_extract("file_path", date_pattern, 1), "yyyy-MM-dd").alias("dump_date"),
         "file_path",
@@ -83,13 +84,19 @@ def read_json_arrays(spark: SparkSession, folder: str, element_schema: T.StructT
     ).select("dump_date", F.col("element_no").cast("bigint"), "e.*")
 
 
+def is_json_array(text: Column) -> Column:
+    """Whether a text is one JSON array with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^\s*\[") & alone, F.lit(False))
+
+
 def dump_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Landed dump files that are not a JSON array."""
     files = spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
     )
     as_array = F.from_json(F.col("text"), "array<string>", {"allowSingleQuotes": "false"})
-    return files.filter(as_array.isNull()).select("file_path", F.lit("not_json_array").alias("reason"))
+    return files.filter(as_array.isNull() | ~is_json_array(F.col("text"))).select("file_path", F.lit("not_json_array").alias("reason"))
 
 
 def read_html_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,4 +120,4 @@ def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
     from ..sources.topics import distinct_records
 
     rows = spark.read.schema(MESSAGE).option("basePath", out_dir).parquet(out_dir)
-    return distinct_records(rows).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return distinct_records(rows.select(*MESSAGE.fieldNames()))

@@ -6,30 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from busspark.operators import crumb_rules, messages as M, pages, readings, stop_events, store
-from busspark.plans import crumb_job
+from busspark.plans import crumb_job, feed_job, page_job
+from busspark.sources.files import dump_problems
 
 from .helpers import messages, reading
 
-# The eight-reading sample of one trip (made-up feed values).
-SAMPLE = [
-    ("168174110", "20033", "44654", "", "91", "-122.536543", "45.780827", "0.7", "99"),
-    ("168174111", "20082", "44659", "9", "89", "-122.535903", "45.780833", "0.6", "92"),
-    ("168174111", "20129", "44664", "9", "89", "-122.535278", "45.780842", "0.6", "86"),
-    ("168174111", "20173", "44669", "8", "87", "-122.534705", "45.78086", "0.6", "81"),
-    ("168174111", "20218", "44674", "9", "87", "-122.534117", "45.780878", "0.7", "76"),
-    ("168174111", "20262", "44679", "8", "89", "-122.533542", "45.780887", "0.7", "70"),
-    ("168174111", "20308", "44684", "9", "89", "-122.532947", "45.780893", "0.7", "64"),
-    ("168174111", "20357", "44689", "9", "89", "-122.532317", "45.7809", "0.6", "58"),
-]
+# A bus that stands, drives off and stops again, made up for the test: odometer, time, velocity.
+SAMPLE = [("1500", "30600", ""), ("1500", "30605", "0"), ("1530", "30610", "6"), ("1600", "30620", "10"), ("1610", "30625", "2")]
 
 
 def sample_messages(spark):
-    payloads = [
-        reading(EVENT_NO_STOP=s, METERS=m, ACT_TIME=t, VELOCITY=v, DIRECTION=d, GPS_LONGITUDE=lon,
-                GPS_LATITUDE=lat, GPS_HDOP=h, SCHEDULE_DEVIATION=dev)
-        for s, m, t, v, d, lon, lat, h, dev in SAMPLE
-    ]
-    return messages(spark, payloads)
+    return messages(spark, [reading(METERS=m, ACT_TIME=t, VELOCITY=v) for m, t, v in SAMPLE])
 
 
 def typed_of(spark, payloads, **kw):
@@ -47,14 +34,13 @@ def test_sample_readings_load_whole(spark, profile):
     v = crumb_rules.validate_breadcrumbs(typed, profile)
     kept = crumb_rules.kept(v)
     crumbs = crumb_job.breadcrumb_table(kept).orderBy("tstamp").collect()
-    assert len(crumbs) == 8
-    assert int(crumbs[0]["tstamp"].replace(tzinfo=dt.timezone.utc).timestamp()) == 1600457054
-    mph = [round(r["speed"], 6) for r in crumbs]
-    assert mph == [0.0, 20.132424, 20.132424, 17.895488, 20.132424, 17.895488, 20.132424, 20.132424]
+    assert len(crumbs) == 5
+    assert int(crumbs[0]["tstamp"].replace(tzinfo=dt.timezone.utc).timestamp()) == 1718206200
+    assert [round(r["speed"], 5) for r in crumbs] == [0.0, 0.0, 13.42162, 22.36936, 4.47387]
     trips = [tuple(r)[1:] for r in crumb_job.trip_table(kept).collect()]
-    assert trips == [(168174100, 0, 2263, "Weekday", 0)]
+    assert trips == [(300100200, 0, 501, "Weekday", 0)]
     stats = crumb_rules.trip_quality_stats(typed).collect()[0]
-    assert stats["span"] == 324 and stats["mean_satellites"] == 12
+    assert stats["span"] == 110 and stats["mean_satellites"] == 10
     report = {r["rule"]: r["violations"] for r in crumb_rules.rule_report(crumb_rules.validate_breadcrumbs(typed)).collect()}
     assert report["speed_heading"] == 1 and sum(report.values()) == 1
 
@@ -75,10 +61,10 @@ def test_speed_limit_boundaries(spark):
 
 def test_monotonic_odometer(spark):
     ok = [reading(METERS=m, ACT_TIME=str(44000 + i)) for i, m in enumerate(["10", "10", "20"])]
-    bad = [reading(EVENT_NO_TRIP="168174101", METERS=m, ACT_TIME=str(45000 + i)) for i, m in enumerate(["10", "9", "20"])]
+    bad = [reading(EVENT_NO_TRIP="300100201", METERS=m, ACT_TIME=str(45000 + i)) for i, m in enumerate(["10", "9", "20"])]
     assert outcomes(spark, ok + bad) == ["kept"] * 3 + ["monotonic_odometer"] * 3
     fails = crumb_rules.monotonic_odometer_failures(typed_of(spark, ok + bad)).collect()
-    assert [(r["trip_id"], r["readings"], r["first_fall_offset"]) for r in fails] == [(168174101, 3, 4)]
+    assert [(r["trip_id"], r["readings"], r["first_fall_offset"]) for r in fails] == [(300100201, 3, 4)]
 
 
 def test_heading_range(spark):
@@ -98,11 +84,11 @@ def test_repeats_differing_in_hdop_both_pass(spark):
 def test_trip_warnings(spark):
     rows = [reading(GPS_SATELLITES=s, METERS=m, ACT_TIME=str(44000 + i), VEHICLE_ID=v)
             for i, (s, m, v) in enumerate([("8", "0", "1"), ("8", "300000", "2")])]
-    rows += [reading(EVENT_NO_TRIP="168174102", METERS=m, ACT_TIME=str(45000 + i)) for i, m in enumerate(["0", "300001"])]
+    rows += [reading(EVENT_NO_TRIP="300100202", METERS=m, ACT_TIME=str(45000 + i)) for i, m in enumerate(["0", "300001"])]
     t = typed_of(spark, rows)
-    assert [r["trip_id"] for r in crumb_rules.satellite_mean_warnings(t).collect()] == [168174100]
-    assert [r["trip_id"] for r in crumb_rules.trip_distance_warnings(t).collect()] == [168174102]
-    assert [(r["trip_id"], list(r["vehicles"])) for r in crumb_rules.single_vehicle_warnings(t).collect()] == [(168174100, [1, 2])]
+    assert [r["trip_id"] for r in crumb_rules.satellite_mean_warnings(t).collect()] == [300100200]
+    assert [r["trip_id"] for r in crumb_rules.trip_distance_warnings(t).collect()] == [300100202]
+    assert [(r["trip_id"], list(r["vehicles"])) for r in crumb_rules.single_vehicle_warnings(t).collect()] == [(300100200, [1, 2])]
 
 
 def test_nonnegative_time(spark):
@@ -141,7 +127,7 @@ def test_event_times_ignore_session_zone(spark):
 
 
 def test_day_class_follows_event_time(spark):
-    t = typed_of(spark, [reading(OPD_DATE="18-SEP-20", ACT_TIME="90000")])
+    t = typed_of(spark, [reading(OPD_DATE="14-JUN-24", ACT_TIME="90000")])
     assert readings.day_classes(t).collect()[0]["day_class"] == "Saturday"
 
 
@@ -157,11 +143,39 @@ def test_dead_letters_and_empty_object(spark):
 
 
 def test_numbers_keep_their_text(spark):
-    df = messages(spark, [b'{"EVENT_NO_TRIP": 168174100, "METERS": "20", "EXTRA": {"x": 1}, "GPS_LATITUDE": 45.780900,'
+    df = messages(spark, [b'{"EVENT_NO_TRIP": 300100200, "METERS": "20", "EXTRA": {"x": 1}, "GPS_LATITUDE": 44.100250,'
                           b' "GPS_HDOP": "1.50", "NOTE": "\\"GPS_HDOP\\": 2.5,"}'])
     r = M.decode_breadcrumbs(df).collect()[0]
-    assert r["EVENT_NO_TRIP"] == "168174100" and r["METERS"] == "20" and r["VELOCITY"] is None
-    assert r["GPS_LATITUDE"] == "45.780900" and r["GPS_HDOP"] == "1.50"
+    assert r["EVENT_NO_TRIP"] == "300100200" and r["METERS"] == "20" and r["VELOCITY"] is None
+    assert r["GPS_LATITUDE"] == "44.100250" and r["GPS_HDOP"] == "1.50"
+
+
+def test_nested_repeated_and_negative_numbers(spark):
+    # Payloads made up for the test.
+    df = messages(spark, [b'{"EXTRA":{"GPS_HDOP":2.5},"GPS_HDOP":"1.50"}', b'{"METERS":-0,"GPS_HDOP":7.250,"NOTE":[1,{"METERS":3}]}'])
+    first, second = M.decode_breadcrumbs(df).orderBy("offset").collect()
+    assert first["GPS_HDOP"] == "1.50" and (second["METERS"], second["GPS_HDOP"]) == ("-0", "7.250")
+
+
+def test_a_number_with_a_line_break_is_no_number(spark):
+    df = messages(spark, [reading(METERS="20033\n")])
+    assert [r["field"] for r in readings.typing_quarantine(M.decode_breadcrumbs(df)).collect()] == ["METERS"]
+
+
+def test_publishing_another_day_keeps_the_first(spark, tmp_path):
+    sent = []
+    for day in (22, 23, 23):
+        df = spark.createDataFrame([(day, dt.datetime(2024, 10, day, 15, 0), PAGE)], "page_id long, fetched_at timestamp, html string")
+        paths = page_job.run_stop_producer(df, str(tmp_path))
+        sent.append(sorted(r.page_id for r in spark.read.parquet(paths["messages"]).collect()))
+    assert sent == [[22], [22, 23], [22, 23]]
+
+
+def test_only_true_arrays_are_dumps(spark, tmp_path):
+    for name, text in {"2024-10-22": '[{"METERS":"1"}]', "2024-10-23": '{"METERS":"2"}', "2024-10-24": '[{"METERS":"3"}] x'}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    assert [r["METERS"] for r in feed_job.read_dumps(spark, str(tmp_path)).collect()] == ["1"]
+    assert dump_problems(spark, str(tmp_path)).count() == 2
 
 
 def test_typing_quarantine_names_first_bad_field(spark):
@@ -172,11 +186,8 @@ def test_typing_quarantine_names_first_bad_field(spark):
 
 # ---------------------------------------------------------------- stop events
 
-# The six-event stop sample (made-up feed values).
-STOP_SAMPLE = [
-    (170969190, 164, 0, "U"), (170969190, 164, 1, "U"), (170969340, 134, 1, "U"),
-    (170969396, 105, 1, "U"), (170969469, 6, 1, "S"), (170969469, 157, 0, "S"),
-]
+# One batch of stop events made up for the test; trip 8802 has two routes and trip 8803 a Sunday code.
+STOP_SAMPLE = [(8801, 12, 0, "W"), (8802, 30, 1, "W"), (8802, 31, 0, "W"), (8803, 7, 1, "U"), (8804, 7, 0, "W")]
 
 
 def stop_outcomes(spark, events, profile="intended"):
@@ -189,7 +200,8 @@ def stop_outcomes(spark, events, profile="intended"):
 @pytest.mark.parametrize("profile", ["intended", "observed"])
 def test_stop_sample(spark, profile):
     got = stop_outcomes(spark, STOP_SAMPLE, profile)
-    assert got == [("kept", "Sunday")] * 4 + [("single_route", "Saturday")] * 2
+    assert got == [("kept", "Weekday"), ("single_route", "Weekday"), ("single_route", "Weekday"),
+                   ("uniform_service_key", "Sunday"), ("kept", "Weekday")]
 
 
 def test_stop_code_domain(spark):
@@ -212,10 +224,10 @@ def test_uniform_service_key_profiles(spark):
 
 
 def test_whole_numbers_written_with_decimal_point(spark):
-    df = messages(spark, [b'{"trip_id":170969190.0,"route_num":164.0,"direction":1.5,"service_key":"W"}'],
+    df = messages(spark, [b'{"trip_id":8801.0,"route_num":12.0,"direction":1.5,"service_key":"W"}'],
                   topic="fleet.stop_events")
     r = stop_events.type_stop_events(M.decode_stop_events(df)).collect()[0]
-    assert (r["trip_id"], r["route_id"], r["direction"]) == (170969190, 164, None)
+    assert (r["trip_id"], r["route_id"], r["direction"]) == (8801, 12, None)
 
 
 # ---------------------------------------------------------------- pages and stores
