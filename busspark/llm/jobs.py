@@ -14,6 +14,7 @@ from busspark.llm import (
     language,
     piece_sampling,
     pseudo_likelihood,
+    repeated_text,
     sharding,
     token_counts,
     toxicity,
@@ -123,3 +124,9 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     model = pseudo_likelihood.train_masked_model(documents)
     return pseudo_likelihood.score_documents(documents, model).withColumnRenamed("id", "doc_id")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that occur earlier."""
+    found = repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.drop("kept").withColumnRenamed("id", "doc_id")
