@@ -25,7 +25,7 @@ SIMILARITY = 0.8
 #: tokens, so a run misses it with chance exp(-3 * 8/9), and four runs with chance 0.00002.
 PICKS, RUNS = 3.0, 4
 LEVELS = 3
-BUCKET = 800
+BUCKET = 2500
 
 
 def shingles(text: str) -> np.ndarray:
@@ -66,16 +66,19 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Child buckets of each row's bucket: one for each token it picks there."""
-    for part in text_slices(batches, "tokens", 1 << 21):
+    """Child buckets of each of a row's buckets: one for each token it picks there."""
+    for part in text_slices(batches, "tokens", 1 << 19):
+        paths = part.column("paths").to_pylist()
         tokens = [np.frombuffer(own, np.uint32) for own in part.column("tokens").to_pylist()]
+        tokens = [own for own, mine in zip(tokens, paths) for _ in mine]
         sizes = np.array([len(own) for own in tokens])
-        path = np.repeat(part.column("path").to_numpy().astype(np.uint64), sizes)
+        path = np.repeat(np.array([path for mine in paths for path in mine], np.int64).astype(np.uint64), sizes)
         code = (np.concatenate(tokens).astype(np.uint64) + path) * np.uint64(0xBF58476D1CE4E5B9)
         code = (code ^ (code >> np.uint64(31)) ^ path) * np.uint64(0x94D049BB133111EB)
         code ^= code >> np.uint64(30)
         chosen = np.flatnonzero((code >> np.uint64(11)) * 2.0**-53 * np.repeat(sizes, sizes) < PICKS)
-        rows = np.repeat(part.column("row").to_numpy(), sizes)[chosen]
+        row = np.repeat(part.column("row").to_numpy(), [len(mine) for mine in paths])
+        rows = np.repeat(row, sizes)[chosen]
         child = code[chosen] * np.uint64(0x9E3779B97F4A7C15)
         yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(child.astype(np.int64))], ["row", "path"])
 
@@ -195,12 +198,14 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sets = rows.mapInArrow(_shingled, f"row long, id {kind}, print binary, tokens binary").checkpoint()
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = rows.mapInArrow(_shingled, f"row long, id {kind}, print binary, tokens binary")
+    sets = sets.repartition(parts, "row").checkpoint()  # later joins on row leave the tokens where they are
     worded = sets.where(F.length("tokens") > 0)
     groups = worded.groupBy("print").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")).checkpoint()
     tokens = worded.select("row", "tokens")
-    runs = F.explode(F.array(*(F.lit(run * 7919 + 1).cast("long") for run in range(RUNS))))
-    members = tokens.withColumn("path", runs).mapInArrow(_picked, "row long, path long")
+    runs = F.array(*(F.lit(run * 7919 + 1).cast("long") for run in range(RUNS)))
+    members = tokens.withColumn("paths", runs).mapInArrow(_picked, "row long, path long")
     members = members.join(groups.select("row"), "row", "left_semi").distinct().checkpoint()
     ready = []
     for level in range(1, LEVELS + 1):
@@ -210,7 +215,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         large = buckets.where(F.col("n") > BUCKET)
         if level == LEVELS or large.isEmpty():
             break
-        again = members.join(large.select("path"), "path").join(tokens, "row")
+        again = members.join(large.select("path"), "path").groupBy("row").agg(F.collect_list("path").alias("paths"))
+        again = again.join(tokens, "row")
         members = again.mapInArrow(_picked, "row long, path long").distinct().checkpoint()
     met = ready[0]
     for more in ready[1:]:
