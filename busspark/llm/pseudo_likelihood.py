@@ -150,7 +150,7 @@ def _averaged(rows: DataFrame, characters: str, weights: tuple, turn: int, mask_
     return tuple(parts)
 
 
-def log_likelihoods(model: MaskedModel, texts: list[str], block: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
+def log_likelihoods(model: MaskedModel, texts: list[str], block: int = 1 << 12) -> tuple[np.ndarray, np.ndarray]:
     """Sum of the characters' conditional log-probabilities, and their number, for each text."""
     symbols, starts = symbols_of(model.characters, texts)
     places = np.flatnonzero(symbols != EDGE)
