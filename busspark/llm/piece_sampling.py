@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -37,7 +38,7 @@ HASH = 0x9E3779B97F4A7C15
 class PieceTable:
     """A vocabulary: each piece's bytes, and the weight of those that text can hold."""
 
-    content: tuple[bytes, ...]
+    content: pa.BinaryArray
     weights: dict[str, tuple[int, float]]
     byte_ids: tuple[int, ...]
 
@@ -68,7 +69,7 @@ def piece_table(model: bytes, smoothing: float = 1.0) -> PieceTable:
             content.append(text.encode())
             weight = 1 / (1 - score) if ranked else np.exp(score)
             weights[text] = (i, float(weight**smoothing))
-    return PieceTable(tuple(content), weights, tuple(byte_ids))
+    return PieceTable(pa.array(content, pa.binary()), weights, tuple(byte_ids))
 
 
 class PieceSampler:
@@ -224,9 +225,17 @@ def _uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
 
 
-def decode_pieces(table: PieceTable, ids: list[int]) -> str:
-    """The text that pieces were drawn from."""
-    return b"".join(map(table.content.__getitem__, ids)).decode()[1:]
+@lru_cache(maxsize=1)
+def piece_sampler(model: bytes, smoothing: float) -> PieceSampler:
+    """One sampler for all tasks of a Python worker, so that later tasks find known chunks."""
+    return PieceSampler(piece_table(model, smoothing))
+
+
+def decode_pieces(table: PieceTable, pieces: pa.ListArray) -> pa.StringArray:
+    """The texts that lists of pieces were drawn from."""
+    bounds = pc.subtract(pieces.offsets, pieces.offsets[0])
+    contents = pa.ListArray.from_arrays(bounds, table.content.take(pieces.flatten()))
+    return pc.utf8_slice_codeunits(pc.binary_join(contents, b"").cast(pa.string()), 1)
 
 
 def read_model(df: DataFrame, model_path: str):
@@ -252,7 +261,7 @@ def sample_pieces(
     model = read_model(df, model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(piece_table(model.value, smoothing))
+        sampler = piece_sampler(model.value, smoothing)
         for part in text_slices(batches, most=1 << 20):
             seeds = part.column("seed").to_numpy(zero_copy_only=False)
             ids, bounds = sampler.sample(texts_of(part), seeds)
@@ -277,10 +286,9 @@ def decode_rows(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 100):
                 part = batch.slice(start, 100)
-                texts = [decode_pieces(table, ids) for ids in part.column("pieces").to_pylist()]
+                pieces = part.column("pieces")
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("pieces"), pa.array(texts, pa.string())],
-                    ["id", "pieces", "text"],
+                    [part.column("id"), pieces, decode_pieces(table, pieces)], ["id", "pieces", "text"]
                 )
 
     kind = encoded.schema["id"].dataType.simpleString()

@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,4 +58,6 @@ def test_rows_decode_to_their_text_and_repeat_in_any_partitioning(spark):
 @given(texts=st.lists(st.text(max_size=30), max_size=4))
 def test_any_text_survives(sampler, texts):
     ids, bounds = sampler.sample(texts, np.arange(len(texts)))
-    assert [decode_pieces(sampler.table, ids[a:b].tolist()) for a, b in zip(bounds, bounds[1:])] == texts
+    pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+    assert decode_pieces(sampler.table, pieces).to_pylist() == texts
+    assert decode_pieces(sampler.table, pieces[1:]).to_pylist() == texts[1:]
