@@ -38,24 +38,3 @@ def idle_gap_batches(records: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS) ->
     return starts.groupBy("key", "_null_key", "_batch").agg(
         F.min("_first").alias("first_sent"), F.max("_last").alias("last_sent"), F.sum("_n").alias("records")
     ).select("key", "first_sent", "last_sent", F.col("records").cast("bigint"))
-
-
-def idle_gap_sessions(records_stream: DataFrame, gap_seconds: int = IDLE_GAP_SECONDS, lateness: str = "1 hour") -> DataFrame:
-    """The same batches over a stream: a session window per key closes after `gap_seconds` of silence.
-
-    A session is emitted once the watermark (latest send time minus `lateness`)
-    passes its end. Spark's session window closes at a gap of exactly
-    `gap_seconds` as well, so a record exactly one gap after the previous one
-    starts a new session here, while the batch form keeps it.
-    """
-    gap = f"{gap_seconds} seconds"
-    return (
-        records_stream.withWatermark("timestamp", lateness)
-        .groupBy(F.col("key").cast("string").alias("key"), F.session_window("timestamp", gap).alias("session"))
-        .agg(
-            F.min("timestamp").alias("first_sent"),
-            F.max("timestamp").alias("last_sent"),
-            F.count(F.lit(1)).alias("records"),
-        )
-        .select("key", "first_sent", "last_sent", "records")
-    )

@@ -157,17 +157,16 @@ def assign_ids(df: DataFrame, order: list[str], start: int = 1) -> DataFrame:
     )
 
 
-def newest_per_trip(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Merges feed batches into a stored Stop table, keeping each trip's newest row.
+STOP_STATE = ["trip_id", "route_id", "service_key", "direction", "source", "batch_date"]
 
-    Newness: stored rows by id, then feed batches in date order, within a batch
-    by arrival. Stored rows with a null trip id stay, one row each.
-    """
-    from .batches import batch_key
 
-    cols = ["trip_id", "route_id", "service_key", "direction"]
-    store_rows = stored.select(
-        *cols,
+def stop_state(stored: DataFrame) -> DataFrame:
+    """Stored Stop rows with their `newness`, ready for merge_stops: any feed row is newer."""
+    return stored.select(
+        "trip_id",
+        "route_id",
+        "service_key",
+        "direction",
         F.lit("store").alias("source"),
         F.lit(None).cast("date").alias("batch_date"),
         F.struct(
@@ -177,12 +176,22 @@ def newest_per_trip(stored: DataFrame, feed: DataFrame) -> DataFrame:
             F.lit(None).cast("timestamp").alias("sent_at"),
             F.lit(None).cast("int").alias("partition"),
             F.lit(None).cast("bigint").alias("offset"),
-        ).alias("_newness"),
+        ).alias("newness"),
     )
-    feed_rows = feed.select(
-        *cols,
-        F.lit("feed").alias("source"),
-        "batch_date",
+
+
+def merge_stops(state: DataFrame, feed: DataFrame) -> DataFrame:
+    """Merges feed batches into a Stop table that keeps each row's `newness`.
+
+    Each trip keeps its newest row: stored rows by id, then feed batches in
+    date order, within a batch by arrival. Rows with a null trip id stay, one
+    row each. The result is a state again: merging batches one by one or all
+    at once gives the same table, and merging a batch again changes nothing.
+    """
+    from .batches import batch_key
+
+    arrived = feed.withColumn("source", F.lit("feed")).select(
+        *STOP_STATE,
         F.struct(
             F.lit(1).alias("tier"),
             batch_key(F.col("batch_date")).alias("batch"),
@@ -190,14 +199,13 @@ def newest_per_trip(stored: DataFrame, feed: DataFrame) -> DataFrame:
             F.col("sent_at"),
             F.col("partition"),
             F.col("offset"),
-        ).alias("_newness"),
+        ).alias("newness"),
     )
-    rows = store_rows.unionByName(feed_rows)
-    out_cols = [*cols, "source", "batch_date"]
+    rows = state.select(*STOP_STATE, "newness").unionByName(arrived)
     newest = (
         rows.filter(F.col("trip_id").isNotNull())
         .groupBy("trip_id")
-        .agg(F.max_by(F.struct(*out_cols), F.col("_newness")).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in out_cols])
+        .agg(F.max_by(F.struct(*STOP_STATE, "newness"), F.col("newness")).alias("_row"))
+        .select("_row.*")
     )
-    return newest.unionByName(rows.filter(F.col("trip_id").isNull()).select(*out_cols))
+    return newest.unionByName(rows.filter(F.col("trip_id").isNull()).distinct())

@@ -17,12 +17,13 @@ from ..config import ZONE
 from ..operators import crumb_rules, messages, readings
 from ..operators.batches import BATCH_KEY
 from ..schemas import BREADCRUMB, TRIP
-from ..session import new_run_dir, table_path
+from ..session import drop_stage, new_run_dir, table_path, write_run_table
 from ..sources.files import empty_missing_dates, read_dated, write_by_date
 from ..sources.topics import read_topic_table
 
 CRUMB_TOPIC = "crumb_messages"
 
+TABLES = ["dead_letters", "typing_quarantine", "readings", "rejected", "rule_report", "BreadCrumb", "Trip"]
 BREADCRUMB_COLUMNS = ["batch_date", "tstamp", "latitude", "longitude", "direction", "speed", "trip_id"]
 TRIP_COLUMNS = ["batch_date", "trip_id", "route_id", "vehicle_id", "service_key", "direction"]
 
@@ -68,14 +69,15 @@ def run_breadcrumb_job(
 
     Tables (one folder each, partitioned by batch_date; a batch written again
     replaces that batch only, so a rerun leaves the tables unchanged):
-    dead_letters, typing_quarantine, readings (every typed reading with its
-    outcome, rejected ones kept apart by outcome), rule_report, BreadCrumb and
+    dead_letters, typing_quarantine, readings (the clean ones), rejected (the
+    others, with the rule that dropped them), rule_report, BreadCrumb and
     Trip. The validated readings of this run are staged once under
-    readings_stage/<run_id>, which cuts the lineage; the loads read the stage.
+    readings_stage/<run_id>, which cuts the lineage; the loads read the stage,
+    and it is removed at the end.
     """
     paths = {
         name: f"{store_dir}/{name}"
-        for name in ["dead_letters", "typing_quarantine", "readings", "rule_report", "BreadCrumb", "Trip"]
+        for name in TABLES
     }
     # Dead letters, quarantine and validation all read the classified records:
     # dedupe and parse them once (memory, then disk; recomputed if a block is lost).
@@ -87,7 +89,7 @@ def run_breadcrumb_job(
         paths["dead_letters"],
         "batch_date",
     )
-    good = messages.decode_records(classified, messages.CRUMB_FIELDS)
+    good = messages.decode_records(classified, messages.RAW_CRUMB, messages.CRUMB_FIELDS)
     try:
         return load_decoded(good, store_dir, profile, zone, run_id, paths, dates, persisted=True)
     finally:
@@ -115,7 +117,7 @@ def load_decoded(
     run_id = run_id or uuid.uuid4().hex[:12]
     paths = paths or {
         name: f"{store_dir}/{name}"
-        for name in ["dead_letters", "typing_quarantine", "readings", "rule_report", "BreadCrumb", "Trip"]
+        for name in TABLES
     }
     stage = f"{store_dir}/readings_stage/run={run_id}"
     write_by_date(readings.typing_quarantine(good), paths["typing_quarantine"], "batch_date")
@@ -126,20 +128,22 @@ def load_decoded(
     ).drop(BATCH_KEY)
     checked.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(checked.schema).parquet(stage)
-    write_by_date(staged, paths["readings"], "batch_date")
+    kept = crumb_rules.kept(staged)
+    write_by_date(kept, paths["readings"], "batch_date")
+    write_by_date(crumb_rules.rejected(staged), paths["rejected"], "batch_date")
 
     if profile == "intended":
         write_by_date(crumb_rules.rule_report(crumb_rules.with_batch_key(staged)), paths["rule_report"], "batch_date")
-    kept = crumb_rules.kept(staged)
     crumbs = breadcrumb_table(kept, zone)
     trips = trip_table(kept, zone)
     write_by_date(crumbs, paths["BreadCrumb"], "batch_date")
     write_by_date(trips, paths["Trip"], "batch_date")
     if dates is not None:
-        written = spark.read.schema(checked.schema).parquet(stage)
-        empty_missing_dates(written, paths["readings"], "batch_date", dates)
-        empty_missing_dates(breadcrumb_table(crumb_rules.kept(written), zone), paths["BreadCrumb"], "batch_date", dates)
-        empty_missing_dates(trip_table(crumb_rules.kept(written), zone), paths["Trip"], "batch_date", dates)
+        empty_missing_dates(kept, paths["readings"], "batch_date", dates)
+        empty_missing_dates(crumb_rules.rejected(staged), paths["rejected"], "batch_date", dates)
+        empty_missing_dates(crumbs, paths["BreadCrumb"], "batch_date", dates)
+        empty_missing_dates(trips, paths["Trip"], "batch_date", dates)
+    drop_stage(spark, stage)
     return paths
 
 
@@ -191,7 +195,8 @@ def decode_breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crumb_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.dead_letters(crumb_messages(spark, tables_dir))
+    """The rows set aside, written to their own table and read back."""
+    return write_run_table(spark, messages.dead_letters(crumb_messages(spark, tables_dir)), "crumb-dead-letters")
 
 
 def type_breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +204,8 @@ def type_breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.typing_quarantine(decoded(spark, tables_dir))
+    """The rows set aside, written to their own table and read back."""
+    return write_run_table(spark, readings.typing_quarantine(decoded(spark, tables_dir)), "typing-quarantine")
 
 
 def crumb_speed_mph(spark: SparkSession, tables_dir: str) -> DataFrame:

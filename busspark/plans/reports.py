@@ -112,11 +112,12 @@ def approx_speed_quantiles_by_route(spark: SparkSession, tables_dir: str) -> Dat
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records carrying byte-identical key and value, grouped by their SHA-256."""
-    recs = distinct_records(crumb_job.crumb_messages(spark, tables_dir)).filter(F.col("value").isNotNull())
-    keyed = recs.select(
+    hashed = crumb_job.crumb_messages(spark, tables_dir).filter(F.col("value").isNotNull())
+    hashed = hashed.withColumn("value_sha256", F.sha2(F.col("value"), 256)).drop("value")
+    keyed = distinct_records(hashed).select(
         F.col("key").cast("string").alias("key"),
         F.col("key").isNull().alias("_null_key"),
-        F.sha2(F.col("value"), 256).alias("value_sha256"),
+        "value_sha256",
         F.struct("timestamp", "partition", "offset").alias("_arrival"),
     )
     groups = keyed.groupBy("key", "_null_key", "value_sha256").agg(
@@ -133,7 +134,7 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idle_gap_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumer batches of the breadcrumb topic: runs of records with no silence over 10 s."""
-    return batching.idle_gap_batches(distinct_records(crumb_job.crumb_messages(spark, tables_dir)))
+    return batching.idle_gap_batches(distinct_records(crumb_job.crumb_messages(spark, tables_dir).drop("value")))
 
 
 def _topic_counts(raw: DataFrame) -> DataFrame:

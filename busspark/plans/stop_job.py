@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import messages, stop_events
 from ..operators.batches import BATCH_KEY
 from ..schemas import STOP
-from ..session import new_run_dir, table_path
+from ..session import drop_stage, new_run_dir, table_path, write_run_table
 from ..sources.files import empty_missing_dates, read_dated, write_by_date
 from ..sources.topics import read_topic_table
 
@@ -63,12 +63,13 @@ def run_stop_job(
     run_id: str | None = None,
     dates: list | None = None,
 ) -> dict[str, str]:
-    """Runs the stop job over every batch and writes dead_letters, events (with
-    outcomes), rule_report, Stop and dated JSON snapshots, each replaced per
-    batch_date when a batch is written again."""
+    """Runs the stop job over every batch and writes its tables: dead_letters,
+    events (the clean ones), rejected (the others, with their rule),
+    rule_report, Stop and dated JSON snapshots, each replaced per batch_date
+    when a batch is written again."""
     spark = messages_df.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
-    paths = {n: f"{store_dir}/{n}" for n in ["dead_letters", "events", "rule_report", "Stop", "snapshots"]}
+    paths = {n: f"{store_dir}/{n}" for n in ["dead_letters", "events", "rejected", "rule_report", "Stop", "snapshots"]}
     stage = f"{store_dir}/events_stage/run={run_id}"
     classified = messages.classify(messages_df, messages.RAW_STOP).persist(StorageLevel.MEMORY_AND_DISK)
     write_by_date(
@@ -78,19 +79,25 @@ def run_stop_job(
         paths["dead_letters"],
         "batch_date",
     )
-    good = messages.decode_records(classified, messages.STOP_FIELDS)
+    good = messages.decode_records(classified, messages.RAW_STOP, messages.STOP_FIELDS)
     checked = stop_events.validate_stop_events(stop_events.type_stop_events(good), profile)
     checked.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(checked.schema).parquet(stage)
-    write_by_date(staged.drop(BATCH_KEY), paths["events"], "batch_date")
+    clean = staged.drop(BATCH_KEY).filter(F.col("outcome") == "kept")
+    rejected = staged.drop(BATCH_KEY).filter(F.col("outcome") != "kept")
+    write_by_date(clean, paths["events"], "batch_date")
+    write_by_date(rejected, paths["rejected"], "batch_date")
     if profile == "intended":
         write_by_date(stop_events.stop_rule_report(staged), paths["rule_report"], "batch_date")
     write_by_date(stop_table(staged), paths["Stop"], "batch_date")
     write_snapshots(staged, paths["snapshots"])
     if dates is not None:
+        empty_missing_dates(clean, paths["events"], "batch_date", dates)
+        empty_missing_dates(rejected, paths["rejected"], "batch_date", dates)
         empty_missing_dates(stop_table(staged), paths["Stop"], "batch_date", dates)
         empty_missing_dates(snapshot_rows(staged), paths["snapshots"], "snapshot_date", dates, fmt="json")
     classified.unpersist()
+    drop_stage(spark, stage)
     return paths
 
 
@@ -134,7 +141,8 @@ def decode_stop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.dead_letters(stop_messages(spark, tables_dir))
+    """The rows set aside, written to their own table and read back."""
+    return write_run_table(spark, messages.dead_letters(stop_messages(spark, tables_dir)), "stop-dead-letters")
 
 
 def type_stop_events(spark: SparkSession, tables_dir: str) -> DataFrame:

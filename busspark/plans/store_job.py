@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import store
 from ..schemas import STORED_BREADCRUMB, STORED_TRIP
-from ..session import new_run_dir, read_table
+from ..session import new_run_dir, read_table, write_run_table
 from ..sources.files import append_table, read_json_records
 from . import crumb_job, stop_job
 
@@ -31,25 +31,19 @@ def fixed_trip_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.publish_view(store.fixed_trip(trip, stop, "observed"), "fixed_trip_observed")
 
 
-def _rewrite(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    path = f"{new_run_dir(spark, job)}/table"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def latest_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Trip table without repeats, written as a new table and read back."""
-    return _rewrite(spark, store.latest_trip_rows(read_table(spark, tables_dir, "trip_store")), "trip-latest")
+    return write_run_table(spark, store.latest_trip_rows(read_table(spark, tables_dir, "trip_store")), "trip-latest")
 
 
 def latest_breadcrumb_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rewrite(
+    return write_run_table(
         spark, store.latest_breadcrumb_rows(read_table(spark, tables_dir, "breadcrumb_store")), "breadcrumb-latest"
     )
 
 
 def latest_stop_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rewrite(spark, store.latest_stop_rows(read_table(spark, tables_dir, "stop_store")), "stop-latest")
+    return write_run_table(spark, store.latest_stop_rows(read_table(spark, tables_dir, "stop_store")), "stop-latest")
 
 
 def store_cleanup_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,8 +110,8 @@ def upsert_stop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("service_label").alias("service_key"),
         "direction",
     )
-    merged = store.newest_per_trip(read_table(spark, tables_dir, "stop_store"), feed)
-    return _rewrite(spark, merged, "stop-upsert")
+    merged = store.merge_stops(store.stop_state(read_table(spark, tables_dir, "stop_store")), feed)
+    return write_run_table(spark, merged, "stop-upsert").drop("newness")
 
 
 def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def write_run_table(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Writes a job's result as a table in a fresh run folder and reads it back."""
+    path = f"{new_run_dir(spark, job)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_stage(spark: SparkSession, path: str) -> None:
+    """Removes a stage table that the calling job wrote in this run, on whatever store holds it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/busspark/{job}-{uuid.uuid4().hex[:12]}"

@@ -13,9 +13,14 @@ from pyspark.sql import types as T
 
 
 def write_by_date(df: DataFrame, path: str, date_col: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Writes `df` partitioned by `date_col`, replacing only the dates present in `df`."""
+    """Writes `df` partitioned by `date_col`, replacing only the dates present in `df`.
+
+    Rows are grouped by date first, so that a date gets few files; a large
+    date is still split over several tasks.
+    """
     writer = (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(date_col))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .format(fmt)
