@@ -9,25 +9,33 @@ Sorting every suffix of a corpus would move a hundred times its size. Each
 window of LENGTH bytes is therefore tied to the smallest hash among the short
 strings in it, which equal windows share. Neighbouring windows tied to one
 place form a block, and blocks are sorted first. Windows are sorted singly only
-where different blocks share their anchor, as they do at the ends of a repeat.
+where different blocks share their anchor, as they do at the ends of a repeat:
+within one task for each anchor, across the cluster for very common anchors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
-from busspark.llm.batches import text_slices
+from busspark.llm.batches import SLICE_BYTES, text_slices
+from busspark.session import write_run_table
 
 LENGTH, GRAM = 100, 32
 SPAN = LENGTH - GRAM + 1
 BLOCK = "id long, row long, code long, lo int, hi int"
+#: An anchor that more different blocks share has its windows spread over the cluster.
+COMMON = 10_000
+#: Blocks whose windows a task sorts at once, whole anchors at a time.
+TOGETHER = 2_000
 
 
 def anchored_blocks(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,11 +122,12 @@ def front_coded(strings: list[tuple[bytes, tuple]]) -> tuple[bytes, bytes, bytes
         rest.append(text[shared:])
         before = text
     origins = np.array([origin for _, origin in strings], np.int64)
-    return np.array(sizes, np.int32).tobytes(), b"".join(rest), origins.tobytes()
+    return tuple(compress(part) for part in (np.array(sizes, np.int32).tobytes(), b"".join(rest), origins.tobytes()))
 
 
 def decoded(sizes: bytes, rest: bytes, origins: bytes) -> Iterator[tuple]:
     at, before = 0, b""
+    sizes, rest, origins = map(decompress, (sizes, rest, origins))
     own = map(tuple, np.frombuffer(origins, np.int64).reshape(-1, 5).tolist())
     for (shared, size), origin in zip(np.frombuffer(sizes, np.int32).reshape(-1, 2).tolist(), own):
         before = before[:shared] + rest[at : at + size - shared]
@@ -134,24 +143,35 @@ def firsts(strings: Iterator[tuple]) -> Iterator[tuple[bool, bytes, tuple]]:
         size = len(text)
 
 
-def _sorted_runs(parts: int, whole: bool):
-    """Sort the blocks (or their windows) of each slice; repeats within it are settled at once."""
+def _blocks(row: dict) -> Iterator[tuple[bytes, tuple]]:
+    """The listed blocks of a document."""
+    for block in row["blocks"]:
+        lo, hi = block["lo"], block["hi"]
+        yield row["text"][lo : hi + LENGTH], (row["id"], row["row"], lo, hi, block["code"])
+
+
+def _windows(row: dict) -> Iterator[tuple[bytes, tuple]]:
+    """The windows of a block."""
+    for start in range(row["hi"] - row["lo"] + 1):
+        at = row["lo"] + start
+        yield row["text"][start : start + LENGTH], (row["id"], row["row"], at, at, row["code"])
+
+
+def _sorted_runs(parts: int, strings, most: int):
+    """Sort the strings of each slice of rows; repeats within it are settled at once."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, most=1 << 20):
+        for part in text_slices(batches, most=most):
             buckets: dict[int, list] = {}
             for row in part.to_pylist():
-                for block in row["blocks"]:
-                    lo, hi, code = block["lo"], block["hi"], block["code"]
-                    for a, b in [(lo, hi)] if whole else [(p, p) for p in range(lo, hi + 1)]:
-                        text = row["text"][a : b + LENGTH]
-                        buckets.setdefault(crc32(text) % parts, []).append((text, (row["id"], row["row"], a, b, code)))
+                for text, origin in strings(row):
+                    buckets.setdefault(crc32(text) % parts, []).append((text, origin))
             rows = []
-            for bucket, strings in buckets.items():
-                strings.sort()
+            for bucket, found in buckets.items():
+                found.sort()
                 kept, before = [], None
                 settled = []
-                for text, origin in strings:
+                for text, origin in found:
                     (settled if text == before else kept).append((text, origin))
                     before = text
                 again = np.array([origin for _, origin in settled], np.int64).tobytes()
@@ -165,28 +185,94 @@ def _sorted_runs(parts: int, whole: bool):
 
 def _merge_runs(table: pa.Table) -> pa.Table:
     runs = [decoded(*run) for run in zip(*(table.column(name).to_pylist() for name in ("sizes", "rest", "origins")))]
-    rows = [(*origin, first) for first, _, origin in firsts(merged(runs))]
+    rows = [(*origin, first, text if first else None) for first, text, origin in firsts(merged(runs))]
     for again in table.column("settled").to_pylist():
-        rows += [(*origin, False) for origin in np.frombuffer(again, np.int64).reshape(-1, 5).tolist()]
-    names, kinds = ["id", "row", "lo", "hi", "code", "first"], [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.int64(), pa.bool_()]
+        rows += [(*origin, False, None) for origin in np.frombuffer(again, np.int64).reshape(-1, 5).tolist()]
+    names = ["id", "row", "lo", "hi", "code", "first", "text"]
+    kinds = [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.int64(), pa.bool_(), pa.binary()]
     return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
 
+def _merged_order(rows: DataFrame, strings, most: int) -> DataFrame:
+    """Each string of the rows with its place, whether it is the first of its kind, and if so its text."""
+    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = rows.mapInArrow(
+        _sorted_runs(parts, strings, most), "bucket long, sizes binary, rest binary, origins binary, settled binary"
+    )
+    schema = "id long, row long, lo int, hi int, code long, first boolean, text binary"
+    return runs.groupBy("bucket").applyInArrow(_merge_runs, schema)
+
+
 def _repeated(blocks: DataFrame) -> DataFrame:
-    """Blocks whose anchor occurs more than once."""
-    codes = blocks.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
-    return blocks.join(codes, "code", "left_semi")
+    """Blocks whose anchor occurs more than once, with the number `n` of times."""
+    codes = blocks.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return blocks.join(codes, "code")
 
 
-def _settled(texts: DataFrame, blocks: DataFrame, whole: bool) -> DataFrame:
-    """For each block (or each of its windows), whether it is the first of its kind."""
-    parts = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = blocks.groupBy("row").agg(F.collect_list(F.struct("lo", "hi", "code")).alias("blocks"))
-    runs = texts.join(listed, "row").mapInArrow(
-        _sorted_runs(parts, whole), "bucket long, sizes binary, rest binary, origins binary, settled binary"
-    )
-    schema = "id long, row long, lo int, hi int, code long, first boolean"
-    return runs.groupBy("bucket").applyInArrow(_merge_runs, schema).checkpoint()
+def _settled_blocks(texts: DataFrame) -> DataFrame:
+    """Every block whose anchor occurs again, and whether it is the first of its kind."""
+    shared = _repeated(texts.select("id", "row", "text").mapInArrow(_anchors, BLOCK).drop("id"))
+    listed = shared.groupBy("row").agg(F.collect_list(F.struct("lo", "hi", "code")).alias("blocks"))
+    found = _merged_order(texts.select("id", "row", "text").join(listed, "row"), _blocks, SLICE_BYTES)
+    return write_run_table(texts.sparkSession, found, "repeated-blocks")
+
+
+def window_codes(data: bytes) -> np.ndarray:
+    """A 64-bit code of the LENGTH bytes from each place on."""
+    code = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
+    total, done, size = np.zeros(len(data) - LENGTH + 1, np.uint64), 0, len(data) - LENGTH + 1
+    for bit in range(LENGTH.bit_length()):
+        width = 1 << bit
+        if LENGTH & width:
+            total = total * np.uint64(0xBF58476D1CE4E5B9) + code[done : done + size]
+            total ^= total >> np.uint64(31)
+            done += width
+        code = code[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + code[width:]
+        code ^= code >> np.uint64(29)
+    return total
+
+
+def repeated_windows(blocks: pa.Table) -> np.ndarray:
+    """`id`, `row`, first and last start of each run of windows that an earlier block holds too.
+
+    Windows whose code occurs once are left out; the others are sorted.
+    """
+    texts = blocks.column("text").to_pylist()
+    data = b"".join(texts)
+    sizes = np.array([len(text) for text in texts])
+    owner = np.repeat(np.arange(len(texts)), sizes - LENGTH + 1)
+    place = np.arange(len(owner)) + owner * (LENGTH - 1)
+    ids, rows, lo = (blocks.column(name).to_numpy() for name in ("id", "row", "lo"))
+    at = lo[owner] + place - (np.cumsum(sizes) - sizes)[owner]
+    _, kind, count = np.unique(window_codes(data)[place], return_inverse=True, return_counts=True)
+    maybe = np.flatnonzero(count[kind] > 1)
+    columns = (column[maybe].tolist() for column in (place, ids[owner], rows[owner], at))
+    strings = sorted((data[start : start + LENGTH], *origin) for start, *origin in zip(*columns))
+    again = [own[1:] for before, own in pairwise(strings) if before[0] == own[0]]
+    found = np.array(sorted(again), np.int64).reshape(-1, 3)
+    begins = np.ones(len(found), bool)
+    begins[1:] = (np.diff(found[:, 1]) != 0) | (np.diff(found[:, 2]) != 1)
+    return np.column_stack([found[begins], found[np.roll(begins, -1), 2]])
+
+
+def _settle_windows(table: pa.Table) -> pa.Table:
+    table = table.sort_by("code")
+    begins = np.flatnonzero(np.diff(table.column("code").to_numpy(), prepend=0, append=0) != 0)
+    begins = np.union1d(begins[begins < len(table)], [0])
+    cuts = [*begins[np.diff(begins // TOGETHER, prepend=-1) > 0].tolist(), len(table)]
+    found = np.concatenate([repeated_windows(table.slice(a, b - a)) for a, b in pairwise(cuts)])
+    return pa.table({"row": found[:, 1], "lo": found[:, 2].astype(np.int32), "hi": found[:, 3].astype(np.int32)})
+
+
+def _repeats(texts: DataFrame) -> DataFrame:
+    """`row`, `lo` and `hi` of runs of windows that occur earlier."""
+    blocks = _settled_blocks(texts)
+    differ = _repeated(blocks.where("first").drop("first"))
+    parts = F.pmod("code", F.lit(4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    few = differ.where(F.col("n") <= COMMON).groupBy(parts).applyInArrow(_settle_windows, "row long, lo int, hi int")
+    many = _merged_order(differ.where(F.col("n") > COMMON), _windows, SLICE_BYTES // 16)
+    found = [own.where("not first").select("row", "lo", "hi") for own in (blocks, many)]
+    return found[0].unionByName(found[1]).unionByName(few)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,11 +312,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
-    shared = _repeated(texts.select("id", "row", "text").mapInArrow(_anchors, BLOCK))
-    blocks = _settled(texts, shared, whole=True)
-    windows = _settled(texts, _repeated(blocks.where("first")), whole=False)
-    repeats = blocks.unionByName(windows).where("not first")
-    spans = repeats.groupBy("row").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+    spans = _repeats(texts).groupBy("row").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
     kind = df.schema[id_col].dataType.simpleString()
     return texts.join(spans, "row", "left").select("own", "text", "spans").mapInArrow(
         _cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"

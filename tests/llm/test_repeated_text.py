@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from busspark.llm import repeated_text
 from busspark.llm.repeated_text import decoded, front_coded, merged, remove_repeats
 from tests.llm.rows import ODD, documents
 
@@ -20,7 +23,9 @@ def brute_force(texts):
     return found
 
 
-def test_only_repeated_strings_go(spark):
+@pytest.mark.parametrize("common", [repeated_text.COMMON, 2])
+def test_only_repeated_strings_go(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_text, "COMMON", common)
     draw = random.Random(8)
     made = lambda n: "".join(draw.choices("abcdé ", k=n))
     shared = [made(draw.randrange(80, 400)) for _ in range(6)]
