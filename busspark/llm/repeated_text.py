@@ -204,9 +204,12 @@ def _merged_order(rows: DataFrame, strings, most: int) -> DataFrame:
 
 
 def _repeated(blocks: DataFrame) -> DataFrame:
-    """Blocks whose anchor occurs more than once, with the number `n` of times."""
+    """Blocks whose anchor occurs more than once, with the number `n` of times.
+
+    The counts are a table of their own, so that the join can split a common anchor.
+    """
     codes = blocks.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return blocks.join(codes, "code")
+    return blocks.join(write_run_table(blocks.sparkSession, codes, "repeated-anchors"), "code")
 
 
 def _settled_blocks(texts: DataFrame) -> DataFrame:
