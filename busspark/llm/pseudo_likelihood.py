@@ -1,6 +1,7 @@
 """Document scores from a masked language model over characters.
 
-A small network predicts each character from the four on either side. A
+A small network predicts each symbol from the four on either side: a frequent
+character, or a byte of any other, which are spelled in UTF-8. A
 document's score is the sum of the conditional log-probabilities of all its
 characters, its pseudo-likelihood. Tasks train copies of the network on their own rows and
 Spark averages them, so training covers the whole corpus.
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from busspark.llm.batches import text_slices, texts_of
 
-SYMBOLS, HIDDEN, SIDE = 48, 16, 4
-OTHER, EDGE = SYMBOLS - 2, SYMBOLS - 1
+#: Symbols: the frequent characters, the edge of a text, and 256 bytes.
+FREQUENT, HIDDEN, SIDE = 46, 16, 4
+EDGE, BYTE = FREQUENT, FREQUENT + 1
+SYMBOLS = BYTE + 256
 OFFSETS = (*range(-SIDE, 0), *range(1, SIDE + 1))
 #: In each of the training rounds, one character in so many is masked and learned from.
 MASK_EVERY, TRAIN_ROUNDS = 16, 2
 BATCH, RATE = 1024, 0.01
-SHAPES = ((len(OFFSETS), SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
+#: The network first tells a frequent character from a byte, and then which byte.
+SHAPES = ((len(OFFSETS), SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, BYTE + 1), (BYTE + 1,), (HIDDEN, 256), (256,))
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,7 @@ class MaskedModel:
 
 def symbols_of(characters: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all texts with edges around each, and where each text's begin."""
-    table = np.full(0x110000 + 1, OTHER, np.uint8)
+    table = np.full(0x110000 + 1, BYTE, np.uint16)
     table[[ord(char) for char in characters]] = np.arange(len(characters))
     table[0x110000] = EDGE
     lowered = [text.lower() for text in texts]
@@ -48,28 +52,54 @@ def symbols_of(characters: str, texts: list[str]) -> tuple[np.ndarray, np.ndarra
     inside[:SIDE] = False
     inside[((starts + sizes - SIDE)[:, None] + np.arange(SIDE)).ravel()] = False
     points[inside] = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
-    return table[points], starts
+    symbols = table[points]
+    rare = symbols == BYTE
+    if not rare.any():
+        return symbols, starts
+    widths = np.where(rare, 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000), 1)
+    spelled = points[rare].astype("<u4").tobytes().decode("utf-32-le").encode()
+    symbols = np.repeat(symbols, widths)
+    symbols[np.repeat(rare, widths)] = np.frombuffer(spelled, np.uint8) + np.uint16(BYTE)
+    return symbols, (np.cumsum(widths) - widths)[np.minimum(starts, len(widths) - 1)]
+
+
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+def hidden_values(weights: tuple[np.ndarray, ...], symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return np.tanh(sum(weights[0][i][symbols[at + offset]] for i, offset in enumerate(OFFSETS)) + weights[1])
 
 
 def predict(weights: tuple[np.ndarray, ...], symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hidden values and log-probabilities of all symbols at the given places."""
-    embedded, bias, out, out_bias = weights
-    hidden = np.tanh(sum(embedded[i][symbols[at + offset]] for i, offset in enumerate(OFFSETS)) + bias)
-    logits = hidden @ out + out_bias
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return hidden, logits
+    hidden = hidden_values(weights, symbols, at)
+    kinds = log_softmax(hidden @ weights[2] + weights[3])
+    return hidden, np.hstack([kinds[:, :BYTE], kinds[:, BYTE:] + log_softmax(hidden @ weights[4] + weights[5])])
 
 
 def train_step(weights: tuple, moments: tuple, step: int, symbols: np.ndarray, at: np.ndarray) -> None:
     """One Adam step on the characters at the given places, in place."""
-    hidden, logits = predict(weights, symbols, at)
-    error = np.exp(logits)
-    error[np.arange(len(at)), symbols[at]] -= 1
+    hidden, target = hidden_values(weights, symbols, at), symbols[at]
+    error = np.exp(log_softmax(hidden @ weights[2] + weights[3]))
+    error[np.arange(len(at)), np.minimum(target, BYTE)] -= 1
     error /= len(at)
-    back = (error @ weights[2].T) * (1 - hidden**2)
-    seen = np.eye(SYMBOLS, dtype=np.float32)
-    embedded = np.stack([seen[symbols[at + offset]].T @ back for offset in OFFSETS])
-    for own, (mean, square), slope in zip(weights, moments, (embedded, back.sum(0), hidden.T @ error, error.sum(0))):
+    back = error @ weights[2].T
+    rare = np.flatnonzero(target >= BYTE)
+    byte_error = np.exp(log_softmax(hidden[rare] @ weights[4] + weights[5]))
+    byte_error[np.arange(len(rare)), target[rare] - BYTE] -= 1
+    byte_error /= len(at)
+    back[rare] += byte_error @ weights[4].T
+    back *= 1 - hidden**2
+    seen = np.eye(BYTE + 1, dtype=np.float32)
+    embedded = np.zeros_like(weights[0])
+    for own, offset in zip(embedded, OFFSETS):
+        beside = symbols[at + offset]
+        own[:BYTE] = (seen[np.minimum(beside, BYTE)].T @ back)[:BYTE]
+        spelled = np.flatnonzero(beside >= BYTE)
+        np.add.at(own, beside[spelled], back[spelled])
+    slopes = (embedded, back.sum(0), hidden.T @ error, error.sum(0), hidden[rare].T @ byte_error, byte_error.sum(0))
+    for own, (mean, square), slope in zip(weights, moments, slopes):
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         own -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -93,7 +123,7 @@ def frequent_characters(rows: DataFrame) -> str:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["point", "n"])
 
     counted = rows.mapInArrow(count, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-    return "".join(chr(row.point) for row in counted.orderBy(F.desc("n"), "point").limit(OTHER).collect())
+    return "".join(chr(row.point) for row in counted.orderBy(F.desc("n"), "point").limit(FREQUENT).collect())
 
 
 def train_masked_model(
@@ -154,7 +184,7 @@ def log_likelihoods(model: MaskedModel, texts: list[str], block: int = 1 << 12)
     """Sum of the characters' conditional log-probabilities, and their number, for each text."""
     symbols, starts = symbols_of(model.characters, texts)
     places = np.flatnonzero(symbols != EDGE)
-    embedded, bias, out, out_bias = model.weights
+    embedded, bias, out, out_bias, byte_out, byte_bias = model.weights
     pairs = [(embedded[i][:, None] + embedded[i + 1][None]).reshape(-1, HIDDEN) for i in range(0, len(OFFSETS), 2)]
     double = symbols[:-1].astype(np.int32) * SYMBOLS + symbols[1:]
     found = np.empty(len(places))
@@ -163,11 +193,17 @@ def log_likelihoods(model: MaskedModel, texts: list[str], block: int = 1 << 12)
         hidden = pairs[0][double[at + OFFSETS[0]]]
         for table, offset in zip(pairs[1:], OFFSETS[2::2]):
             hidden += table[double[at + offset]]
-        logits = np.tanh(hidden + bias) @ out + out_bias
-        found[start : start + block] = logits[np.arange(len(at)), symbols[at]] - np.log(np.exp(logits).sum(axis=1))
+        hidden, target = np.tanh(hidden + bias), symbols[at]
+        logits = hidden @ out + out_bias
+        own = logits[np.arange(len(at)), np.minimum(target, BYTE)] - np.log(np.exp(logits).sum(axis=1))
+        rare = np.flatnonzero(target >= BYTE)
+        if len(rare):
+            spelled = log_softmax(hidden[rare] @ byte_out + byte_bias)
+            own[rare] += spelled[np.arange(len(rare)), target[rare] - BYTE]
+        found[start : start + block] = own
     reached = np.concatenate([[0.0], np.cumsum(found)])
     bounds = np.searchsorted(places, [*starts.tolist(), len(symbols)])
-    return np.diff(reached[bounds]), np.diff(bounds)
+    return np.diff(reached[bounds]), np.array([len(text.lower()) for text in texts])
 
 
 def score_documents(df: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

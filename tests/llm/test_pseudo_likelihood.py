@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from busspark.llm.pseudo_likelihood import predict, score_documents, symbols_of, train_masked_model
+from busspark.llm.pseudo_likelihood import SIDE, predict, score_documents, symbols_of, train_masked_model
 from tests.llm.rows import ODD, documents
 
 WORDS = "the old farmer carried water from the river to the garden every morning before breakfast".split()
@@ -32,8 +32,22 @@ def test_score_is_the_sum_over_every_character(spark, model):
     found = sorted(score_documents(documents(spark, texts), model).collect())
     for text, row in zip(texts, found):
         symbols, starts = symbols_of(model.characters, [text or ""])
-        own = [predict(model.weights, symbols, np.array([starts[0] + i]))[1][0, symbols[starts[0] + i]] for i in range(len(text or ""))]
-        assert row.n_chars == len(own) and row.log_likelihood == pytest.approx(sum(own), abs=1e-3)
+        places = [starts[0] + i for i in range(len(symbols) - 2 * SIDE)]
+        own = [predict(model.weights, symbols, np.array([place]))[1][0, symbols[place]] for place in places]
+        assert len(own) >= len(text or "") == row.n_chars and row.log_likelihood == pytest.approx(sum(own), abs=1e-3)
+
+
+def test_characters_outside_the_frequent_ones_are_predicted(spark):
+    """A corpus led by one script, with words of another."""
+    draw = random.Random(3)
+    common = ["".join(draw.choices([chr(0x4E00 + i) for i in range(46)], k=600)) for _ in range(300)]
+    words = "река течет мимо тихих холмов к открытой воде".split()
+    other = [" ".join(draw.choices(words, k=20)) for _ in range(150)]
+    model = train_masked_model(documents(spark, common + other).repartition(2), mask_every=1, rounds=3, batch=64)
+    assert not set("".join(words)) & set(model.characters)
+    mixed = ["".join(draw.sample(text, len(text))) for text in other[:20]]
+    found = [r.per_char for r in sorted(score_documents(documents(spark, other[:20] + mixed), model).collect())]
+    assert min(found[:20]) > max(found[20:]) + 0.5
 
 
 def test_odd_texts_and_an_empty_table(spark, model):
