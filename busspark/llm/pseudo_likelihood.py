@@ -24,8 +24,8 @@ FREQUENT, HIDDEN, SIDE = 46, 16, 4
 EDGE, BYTE = FREQUENT, FREQUENT + 1
 SYMBOLS = BYTE + 256
 OFFSETS = (*range(-SIDE, 0), *range(1, SIDE + 1))
-#: In each of the training rounds, one character in so many is masked and learned from.
-MASK_EVERY, TRAIN_ROUNDS = 16, 2
+#: In each of the training rounds, one symbol in so many is masked and learned from: over all rounds, each once.
+MASK_EVERY, TRAIN_ROUNDS = 2, 2
 BATCH, RATE = 1024, 0.01
 #: The network first tells a frequent character from a byte, and then which byte.
 SHAPES = ((len(OFFSETS), SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, BYTE + 1), (BYTE + 1,), (HIDDEN, 256), (256,))

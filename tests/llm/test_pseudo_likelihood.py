@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from busspark.llm.pseudo_likelihood import SIDE, predict, score_documents, symbols_of, train_masked_model
+from busspark.llm.pseudo_likelihood import MASK_EVERY, SIDE, TRAIN_ROUNDS, predict, score_documents, symbols_of, train_masked_model
 from tests.llm.rows import ODD, documents
 
 WORDS = "the old farmer carried water from the river to the garden every morning before breakfast".split()
@@ -27,6 +27,15 @@ def test_held_out_sentences_score_above_scrambled_ones(spark, model):
     assert min(plain) > max(mixed) and np.mean(plain) > -1.5
 
 
+def test_default_training_learns_from_every_character(spark):
+    assert {turn % MASK_EVERY for turn in range(TRAIN_ROUNDS)} == set(range(MASK_EVERY))
+    model = train_masked_model(documents(spark, sentences(15_000, 4)).repartition(3))
+    held_out = sentences(40, 5)
+    scrambled = ["".join(random.Random(i).sample(text, len(text))) for i, text in enumerate(held_out)]
+    found = [r.per_char for r in sorted(score_documents(documents(spark, held_out + scrambled), model).collect())]
+    assert min(found[:40]) > max(found[40:]) and np.mean(found[:40]) > -1.5
+
+
 def test_score_is_the_sum_over_every_character(spark, model):
     texts = [*ODD[:5], "The river!"]
     found = sorted(score_documents(documents(spark, texts), model).collect())
