@@ -79,13 +79,20 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document, with checksums of the text before and after."""
-    documents = read_table(spark, tables_dir, "documents")
+    return coded_pieces(read_table(spark, tables_dir, "documents"))
+
+
+def coded_pieces(documents: DataFrame) -> DataFrame:
+    """Documents encoded and decoded again: the pieces, and checksums of the original and the decoded text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    decoded = piece_sampling.decode_rows(piece_sampling.sample_pieces(documents, model), model)
+    original = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    rows = documents.select(F.struct("doc_id", original).alias("id"), "text")
+    decoded = piece_sampling.decode_rows(piece_sampling.sample_pieces(rows, model, "id"), model)
     return decoded.select(
-        F.col("id").alias("doc_id"),
+        "id.doc_id",
         "pieces",
         F.size("pieces").alias("n_pieces"),
+        "id.text_crc32",
         F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"),
     )
 

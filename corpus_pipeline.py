@@ -1,7 +1,8 @@
 """Prepare a document corpus for training: filter, deduplicate, decontaminate and tokenise.
 
 Each stage takes the documents its predecessor kept. All but the last return
-rows with the columns of `documents`; the last returns token ids.
+rows with the columns of `documents`; the last returns token ids
+and checksums of the text before encoding and after decoding.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busspark.llm import decontamination, exact_dedup, jaccard_join, jobs, piece_sampling, toxicity
+from busspark.llm import decontamination, exact_dedup, jaccard_join, jobs, toxicity
 from busspark.session import new_run_dir, read_table
 
 ROW = "_corpus_row"
@@ -56,10 +57,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return kept(docs, decontamination.find_passages(docs, benchmark, "_corpus_id"), "left_anti")
 
 
-def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sampled segmentation of every document as token ids."""
-    encoded = piece_sampling.sample_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
-    return encoded.select(F.col("id").alias("doc_id"), "pieces", F.size("pieces").alias("n_pieces"))
+def code_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every document as token ids, decoded again to compare checksums."""
+    return jobs.coded_pieces(docs)
 
 
 STAGES = [
@@ -67,7 +67,7 @@ STAGES = [
     ("exact_dedup", drop_exact_copies),
     ("near_duplicates", drop_near_copies),
     ("decontamination", drop_benchmark_leaks),
-    ("piece_encoding", encode_pieces),
+    ("piece_coding", code_pieces),
 ]
 
 

@@ -1,3 +1,5 @@
+from zlib import crc32
+
 import corpus_pipeline
 from tests.llm.rows import ODD, documents
 
@@ -16,7 +18,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     labels = [(first + i, int(i < len(toxic))) for i in range(80)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, LEAK)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    found = {r.doc_id: r.n_pieces for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    given = [text or "" for text in [*texts, *ODD, *toxic, *clean]]
+    assert all(r.text_crc32 == r.decoded_crc32 == crc32(given[r.doc_id].encode()) for r in rows)
+    found = {r.doc_id: r.n_pieces for r in rows}
     odd = [5, 8, 9, 10, 11, 13, 14]
     assert sorted(found) == sorted([1, 4, *found.keys() & {5, 6, 7}, *odd[1:], *range(first + 40, first + 80)])
     assert len(found.keys() & {5, 6, 7}) == 1 and found[4] > 0
