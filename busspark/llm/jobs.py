@@ -18,6 +18,7 @@ from busspark.llm import (
     sharding,
     token_counts,
     toxicity,
+    whitening,
 )
 from busspark.session import read_table
 
@@ -137,3 +138,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occur earlier."""
     found = repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.drop("kept").withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
