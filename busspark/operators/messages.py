@@ -80,8 +80,13 @@ def batch_date(key: Column) -> Column:
 
 def classify(messages: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Distinct records with batch date, parsed payload (`_json`) and problem (null when good)."""
+    return classify_each(distinct_records(messages), schema)
+
+
+def classify_each(messages: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """As classify, but a record read twice stays twice; needs no state on a stream."""
     parsed = parse_payload(F.col("value"), schema or T.StructType([]))
-    records = distinct_records(messages).select(
+    records = messages.select(
         "topic",
         "partition",
         "offset",

@@ -18,7 +18,7 @@ from ..operators import crumb_rules, messages, readings
 from ..operators.batches import BATCH_KEY
 from ..schemas import BREADCRUMB, TRIP
 from ..session import drop_stage, new_run_dir, table_path, write_run_table
-from ..sources.files import empty_missing_dates, read_dated, write_by_date
+from ..sources.files import dates_of, read_dated, write_by_date
 from ..sources.topics import read_topic_table
 
 CRUMB_TOPIC = "crumb_messages"
@@ -82,12 +82,14 @@ def run_breadcrumb_job(
     # Dead letters, quarantine and validation all read the classified records:
     # dedupe and parse them once (memory, then disk; recomputed if a block is lost).
     classified = messages.classify(messages_df, messages.RAW_CRUMB).persist(StorageLevel.MEMORY_AND_DISK)
+    dates = dates_of(classified, "batch_date") if dates is None else dates
     write_by_date(
         classified.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "batch_date", "reason", F.col("value").alias("payload")
         ),
         paths["dead_letters"],
         "batch_date",
+        dates=dates,
     )
     good = messages.decode_records(classified, messages.RAW_CRUMB, messages.CRUMB_FIELDS)
     try:
@@ -109,9 +111,9 @@ def load_decoded(
     """The job from decoded readings on: typing quarantine, validation, report and loads.
 
     `good` has partition, offset, batch_date, sent_at and the fourteen texts;
-    arrival order is (sent_at, partition, offset). `dates`, when given, lists
-    the batch dates being recomputed; those that end up without rows in a
-    table have their old partition emptied.
+    arrival order is (sent_at, partition, offset). `dates` lists the batch dates
+    being loaded, by default those of `good`; a table that keeps nothing of a date
+    loses that date's old rows.
     """
     spark = good.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
@@ -119,8 +121,9 @@ def load_decoded(
         name: f"{store_dir}/{name}"
         for name in TABLES
     }
+    dates = dates_of(good, "batch_date") if dates is None else dates
     stage = f"{store_dir}/readings_stage/run={run_id}"
-    write_by_date(readings.typing_quarantine(good), paths["typing_quarantine"], "batch_date")
+    write_by_date(readings.typing_quarantine(good), paths["typing_quarantine"], "batch_date", dates=dates)
 
     # The typed readings come from persisted records: no first stage table needed.
     checked = crumb_rules.validate_breadcrumbs(
@@ -129,20 +132,13 @@ def load_decoded(
     checked.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(checked.schema).parquet(stage)
     kept = crumb_rules.kept(staged)
-    write_by_date(kept, paths["readings"], "batch_date")
-    write_by_date(crumb_rules.rejected(staged), paths["rejected"], "batch_date")
+    write_by_date(kept, paths["readings"], "batch_date", dates=dates)
+    write_by_date(crumb_rules.rejected(staged), paths["rejected"], "batch_date", dates=dates)
 
     if profile == "intended":
-        write_by_date(crumb_rules.rule_report(crumb_rules.with_batch_key(staged)), paths["rule_report"], "batch_date")
-    crumbs = breadcrumb_table(kept, zone)
-    trips = trip_table(kept, zone)
-    write_by_date(crumbs, paths["BreadCrumb"], "batch_date")
-    write_by_date(trips, paths["Trip"], "batch_date")
-    if dates is not None:
-        empty_missing_dates(kept, paths["readings"], "batch_date", dates)
-        empty_missing_dates(crumb_rules.rejected(staged), paths["rejected"], "batch_date", dates)
-        empty_missing_dates(crumbs, paths["BreadCrumb"], "batch_date", dates)
-        empty_missing_dates(trips, paths["Trip"], "batch_date", dates)
+        write_by_date(crumb_rules.rule_report(crumb_rules.with_batch_key(staged)), paths["rule_report"], "batch_date", dates=dates)
+    write_by_date(breadcrumb_table(kept, zone), paths["BreadCrumb"], "batch_date", dates=dates)
+    write_by_date(trip_table(kept, zone), paths["Trip"], "batch_date", dates=dates)
     drop_stage(spark, stage)
     return paths
 

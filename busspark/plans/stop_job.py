@@ -12,7 +12,7 @@ from ..operators import messages, stop_events
 from ..operators.batches import BATCH_KEY
 from ..schemas import STOP
 from ..session import drop_stage, new_run_dir, table_path, write_run_table
-from ..sources.files import empty_missing_dates, read_dated, write_by_date
+from ..sources.files import dates_of, read_dated, write_by_date
 from ..sources.topics import read_topic_table
 
 STOP_TOPIC = "stop_messages"
@@ -45,9 +45,9 @@ def snapshot_rows(validated_df: DataFrame) -> DataFrame:
     return stop_events.stop_rows(validated_df).withColumnRenamed("batch_date", "snapshot_date")
 
 
-def write_snapshots(validated_df: DataFrame, path: str) -> None:
+def write_snapshots(validated_df: DataFrame, path: str, dates: list | None = None) -> None:
     """One JSON snapshot per date; null fields written out; a batch written again replaces its date."""
-    write_by_date(snapshot_rows(validated_df), path, "snapshot_date", fmt="json", options={"ignoreNullFields": "false"})
+    write_by_date(snapshot_rows(validated_df), path, "snapshot_date", fmt="json", options={"ignoreNullFields": "false"}, dates=dates)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -72,12 +72,14 @@ def run_stop_job(
     paths = {n: f"{store_dir}/{n}" for n in ["dead_letters", "events", "rejected", "rule_report", "Stop", "snapshots"]}
     stage = f"{store_dir}/events_stage/run={run_id}"
     classified = messages.classify(messages_df, messages.RAW_STOP).persist(StorageLevel.MEMORY_AND_DISK)
+    dates = dates_of(classified, "batch_date") if dates is None else dates
     write_by_date(
         classified.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "batch_date", "reason", F.col("value").alias("payload")
         ),
         paths["dead_letters"],
         "batch_date",
+        dates=dates,
     )
     good = messages.decode_records(classified, messages.RAW_STOP, messages.STOP_FIELDS)
     checked = stop_events.validate_stop_events(stop_events.type_stop_events(good), profile)
@@ -85,17 +87,12 @@ def run_stop_job(
     staged = spark.read.schema(checked.schema).parquet(stage)
     clean = staged.drop(BATCH_KEY).filter(F.col("outcome") == "kept")
     rejected = staged.drop(BATCH_KEY).filter(F.col("outcome") != "kept")
-    write_by_date(clean, paths["events"], "batch_date")
-    write_by_date(rejected, paths["rejected"], "batch_date")
+    write_by_date(clean, paths["events"], "batch_date", dates=dates)
+    write_by_date(rejected, paths["rejected"], "batch_date", dates=dates)
     if profile == "intended":
-        write_by_date(stop_events.stop_rule_report(staged), paths["rule_report"], "batch_date")
-    write_by_date(stop_table(staged), paths["Stop"], "batch_date")
-    write_snapshots(staged, paths["snapshots"])
-    if dates is not None:
-        empty_missing_dates(clean, paths["events"], "batch_date", dates)
-        empty_missing_dates(rejected, paths["rejected"], "batch_date", dates)
-        empty_missing_dates(stop_table(staged), paths["Stop"], "batch_date", dates)
-        empty_missing_dates(snapshot_rows(staged), paths["snapshots"], "snapshot_date", dates, fmt="json")
+        write_by_date(stop_events.stop_rule_report(staged), paths["rule_report"], "batch_date", dates=dates)
+    write_by_date(stop_table(staged), paths["Stop"], "batch_date", dates=dates)
+    write_snapshots(staged, paths["snapshots"], dates)
     classified.unpersist()
     drop_stage(spark, stage)
     return paths

@@ -7,19 +7,26 @@ leaves the others alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_by_date(df: DataFrame, path: str, date_col: str, fmt: str = "parquet", options: dict | None = None) -> None:
+def write_by_date(
+    df: DataFrame, path: str, date_col: str, fmt: str = "parquet", options: dict | None = None, dates: list | None = None
+) -> None:
     """Writes `df` partitioned by `date_col`, replacing only the dates present in `df`.
 
+    `dates` lists further dates to replace: those that `df` has no rows for end up empty. Give the dates of
+    the input, so that a rerun which keeps nothing of a date leaves none of its old rows.
+
     Rows are grouped by date first, so that a date gets few files; a large
     date is still split over several tasks.
     """
+    written = Observation()
     writer = (
         df.hint("rebalance", F.col(date_col))
+        .observe(written, F.collect_set(_folder(F.col(date_col))).alias("folders"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
@@ -28,25 +35,26 @@ def write_by_date(df: DataFrame, path: str, date_col: str, fmt: str = "parquet",
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
+    if dates is None:
+        return
+    # Dynamic overwrite cannot replace a partition with nothing: an empty file does.
+    empty = df.sparkSession.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != date_col]))
+    missing = {NO_DATE if date is None else date.isoformat() for date in dates} - set(written.get["folders"])
+    for folder in sorted(missing):
+        empty.write.mode("overwrite").format(fmt).save(f"{path}/{date_col}={folder}")
 
 
-def empty_missing_dates(
-    df: DataFrame, path: str, date_col: str, dates: list, fmt: str = "parquet"
-) -> None:
-    """Empties the partitions of `dates` that `df` has no rows for.
+#: The folder that Spark gives rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
-    Dynamic overwrite cannot replace a partition with nothing, so when a
-    recomputed batch keeps no rows its old partition is overwritten with an
-    empty file. `dates` is a short list (the dates of one micro-batch).
-    """
-    present = {r[0] for r in df.select(date_col).distinct().collect()}
-    data_schema = T.StructType([f for f in df.schema.fields if f.name != date_col])
-    empty = df.sparkSession.createDataFrame([], data_schema)
-    for d in dates:
-        if d in present:
-            continue
-        folder = d.isoformat() if d is not None else "__HIVE_DEFAULT_PARTITION__"
-        empty.write.mode("overwrite").format(fmt).save(f"{path}/{date_col}={folder}")
+
+def _folder(date: Column) -> Column:
+    return F.coalesce(F.date_format(date, "yyyy-MM-dd"), F.lit(NO_DATE))
+
+
+def dates_of(df: DataFrame, date_col: str) -> list:
+    """The distinct dates of a table, null included: a short list, one entry for each day."""
+    return [row[0] for row in df.select(date_col).distinct().collect()]
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
