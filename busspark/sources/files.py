@@ -73,45 +73,6 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     return spark.read.schema(schema).json(path)
 
 
-def read_json_arrays(spark: SparkSession, folder: str, element_schema: T.StructType, date_pattern: str) -> DataFrame:
-    """Landed dump files, each one JSON array, as one row per element in file order.
-
-    Each file is read whole (wholetext), so a file is one task; element_no is
-    the position in the array. dump_date comes from the file name via
-    `date_pattern`, a regex with one group holding an ISO date. Files that are
-    not a JSON array give no element rows; see dump_problems.
-    """
-    files = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
-    )
-    elements = F.from_json(F.col("text"), T.ArrayType(element_schema), {"allowSingleQuotes": "false"})
-    parsed = F.when(is_json_array(F.col("text")), elements)
-    dated = files.select(
-        F.try_to_date(F.regexp_extract("file_path", date_pattern, 1), "yyyy-MM-dd").alias("dump_date"),
-        "file_path",
-        parsed.alias("elements"),
-    )
-    return dated.select(
-        "dump_date",
-        F.posexplode("elements").alias("element_no", "e"),
-    ).select("dump_date", F.col("element_no").cast("bigint"), "e.*")
-
-
-def is_json_array(text: Column) -> Column:
-    """Whether a text is one JSON array with nothing after it."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"^\s*\[") & alone, F.lit(False))
-
-
-def dump_problems(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed dump files that are not a JSON array."""
-    files = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
-    )
-    as_array = F.from_json(F.col("text"), "array<string>", {"allowSingleQuotes": "false"})
-    return files.filter(as_array.isNull() | ~is_json_array(F.col("text"))).select("file_path", F.lit("not_json_array").alias("reason"))
-
-
 def read_html_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per HTML file: page_id from the file name, the whole text, its length."""
     files = spark.read.text(folder, wholetext=True).select(

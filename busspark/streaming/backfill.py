@@ -9,28 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import CRUMB_FIELDS, ZONE
 from ..plans.crumb_job import load_decoded
-from ..plans.feed_job import DUMP_DATE_IN_PATH
-from ..schemas import RAW_CRUMB
+from ..plans.feed_job import read_dumps
 
+LANDED = "path string, modificationTime timestamp, length long, content binary"
+#: Readings of a dump count as sent this many a second, in file order.
+SEND_RATE = 10_000
 
-def dumps_as_decoded(files: DataFrame) -> DataFrame:
-    """Whole-file rows (file_path, text) to decoded readings: batch = dump date, arrival = element order."""
-    parsed = F.from_json(F.col("text"), T.ArrayType(RAW_CRUMB), {"allowSingleQuotes": "false"})
-    rows = files.select(
-        F.try_to_date(F.regexp_extract("file_path", DUMP_DATE_IN_PATH, 1), "yyyy-MM-dd").alias("batch_date"),
-        F.posexplode(parsed).alias("element_no", "e"),
-    )
-    return rows.select(
+
+def dumps_as_decoded(dumps: DataFrame) -> DataFrame:
+    """Dump elements as decoded readings: the batch is the dump's date, arrival its file order."""
+    start = F.unix_micros(F.to_timestamp("dump_date"))
+    return dumps.select(
         F.lit(0).alias("partition"),
         F.col("element_no").cast("bigint").alias("offset"),
-        "batch_date",
-        F.to_timestamp(F.col("batch_date")).alias("sent_at"),
-        *[F.col(f"e.{f}").alias(f) for f in CRUMB_FIELDS],
+        F.col("dump_date").alias("batch_date"),
+        F.timestamp_micros(start + F.col("element_no") * (1_000_000 // SEND_RATE)).alias("sent_at"),
+        *CRUMB_FIELDS,
     )
 
 
@@ -43,15 +41,23 @@ def start_dump_backfill(
     trigger: dict | None = None,
     zone: str = ZONE,
 ) -> StreamingQuery:
-    """Starts (or resumes) the backfill over the dump folder."""
+    """Starts (or resumes) the backfill over the dump folder.
+
+    The stream only tells which files are new; each is then read by as many tasks as it has blocks.
+    Files that are not JSON arrays are listed under `bad_files`.
+    """
     files = (
-        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-        .text(dump_dir, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
+        spark.readStream.format("binaryFile")
+        .schema(LANDED)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(dump_dir)
+        .select("path")
     )
 
-    def process(batch_df: DataFrame, epoch_id: int) -> None:
-        load_decoded(dumps_as_decoded(batch_df), store_dir, "intended", zone, run_id=f"epoch-{epoch_id}")
+    def process(landed: DataFrame, epoch_id: int) -> None:
+        dumps, bad = read_dumps(spark, [row.path for row in landed.collect()])
+        bad.write.mode("overwrite").parquet(f"{store_dir}/bad_files/epoch={epoch_id}")
+        load_decoded(dumps_as_decoded(dumps), store_dir, "intended", zone, run_id=f"epoch-{epoch_id}")
 
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from busspark.operators import crumb_rules, messages as M, pages, readings, stop_events, store
 from busspark.plans import crumb_job, feed_job, page_job
-from busspark.sources.files import dump_problems
 
 from .helpers import messages, reading
 
@@ -158,7 +157,7 @@ def test_nested_repeated_and_negative_numbers(spark):
 
 
 def test_a_number_with_a_line_break_is_no_number(spark):
-    df = messages(spark, [reading(METERS="20033\n")])
+    df = messages(spark, [reading(METERS="41277\n")])
     assert [r["field"] for r in readings.typing_quarantine(M.decode_breadcrumbs(df)).collect()] == ["METERS"]
 
 
@@ -174,8 +173,9 @@ def test_publishing_another_day_keeps_the_first(spark, tmp_path):
 def test_only_true_arrays_are_dumps(spark, tmp_path):
     for name, text in {"2024-10-22": '[{"METERS":"1"}]', "2024-10-23": '{"METERS":"2"}', "2024-10-24": '[{"METERS":"3"}] x'}.items():
         (tmp_path / f"{name}.json").write_text(text)
-    assert [r["METERS"] for r in feed_job.read_dumps(spark, str(tmp_path)).collect()] == ["1"]
-    assert dump_problems(spark, str(tmp_path)).count() == 2
+    dumps, bad = feed_job.read_dumps(spark, str(tmp_path))
+    assert [r["METERS"] for r in dumps.collect()] == ["1"]
+    assert bad.count() == 2
 
 
 def test_typing_quarantine_names_first_bad_field(spark):
