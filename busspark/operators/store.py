@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import as_service_type
+from ..config import ZONE
+from ..functions import as_service_type, day_class, local_wall_clock
 
 
 def latest_rows(df: DataFrame, keys: list[str], order: str = "id") -> DataFrame:
@@ -209,3 +210,23 @@ def merge_stops(state: DataFrame, feed: DataFrame) -> DataFrame:
         .select("_row.*")
     )
     return newest.unionByName(rows.filter(F.col("trip_id").isNull()).distinct())
+
+
+def speed_map(crumbs: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Mean speed per map cell of a thousandth of a degree, day class and local hour.
+
+    Coordinates are taken as decimals of six places, so that a cell's edge does
+    not depend on rounding. Rows without time, place or speed are left out.
+    """
+    needed = ["latitude", "longitude", "speed"]
+    present = crumbs.dropna(subset=["tstamp", *needed])  # drops NaN too
+
+    def cell(degrees: str):
+        return F.floor(F.col(degrees).cast("decimal(18,6)") * 1000).cast("bigint")
+
+    return present.groupBy(
+        cell("latitude").alias("lat_cell"),
+        cell("longitude").alias("lon_cell"),
+        day_class(F.col("tstamp"), zone).alias("day_class"),
+        F.hour(local_wall_clock(F.col("tstamp"), zone)).alias("local_hour"),
+    ).agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("mean_speed"))

@@ -350,3 +350,18 @@ WITH rec AS (
 SELECT try(decode(key)) AS key, min("timestamp") AS first_sent, max("timestamp") AS last_sent, count(*) AS records
 FROM b GROUP BY b.key, batch
 """
+
+# Mean speed of the readings left above per cell of a thousandth of a degree, day class and local hour.
+SPEED_MAP = f"""
+WITH kept AS (
+  SELECT *, timezone('US/Pacific', timezone('UTC', tstamp::TIMESTAMP)) AS here FROM ({LATEST_BREADCRUMB_ROWS})
+  WHERE tstamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND speed IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude) AND NOT isnan(speed))
+SELECT floor(latitude::DECIMAL(18,6) * 1000)::BIGINT AS lat_cell, floor(longitude::DECIMAL(18,6) * 1000)::BIGINT AS lon_cell,
+  CASE dayofweek(here) WHEN 6 THEN 'Saturday' WHEN 0 THEN 'Sunday' ELSE 'Weekday' END AS day_class,
+  hour(here)::INTEGER AS local_hour, count(*) AS readings, avg(speed) AS mean_speed
+FROM kept GROUP BY ALL
+"""
+
+# The stored stop rows without ids and repeats.
+STOP_TABLE = "SELECT DISTINCT trip_id, route_id, service_key, direction FROM stop_store"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import batching, crumb_rules, messages
+from ..operators import batching, crumb_rules, messages, trip_profiles
+from ..session import new_run_dir
 from ..sources.topics import distinct_records
 from . import crumb_job, stop_job
 
@@ -165,3 +168,39 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     crumbs = _topic_counts(crumb_job.crumb_messages(spark, tables_dir))
     stops = _topic_counts(stop_job.stop_messages(spark, tables_dir))
     return crumbs.unionByName(stops)
+
+
+def trip_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed percentiles and the stationary share of every trip, from validated readings."""
+    return trip_profiles.speed_profile(crumb_rules.kept(crumb_job.validated(spark, tables_dir)))
+
+
+def crumb_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batch balanced from the topic to the written BreadCrumb table.
+
+    received = dead_letters + quarantined + rejected + merged + loaded in every
+    row; merged counts kept readings that equal another of their batch in the table.
+    """
+    topic = crumb_job.crumb_messages(spark, tables_dir)
+    paths = crumb_job.run_breadcrumb_job(topic, new_run_dir(spark, "load-audit"))
+    received = distinct_records(topic).select(messages.batch_date(F.col("key")).alias("batch_date"))
+    stages = {"received": received} | {
+        name: spark.read.schema("batch_date date").parquet(paths[table])
+        for name, table in [
+            ("dead_letters", "dead_letters"),
+            ("quarantined", "typing_quarantine"),
+            ("rejected", "rejected"),
+            ("kept", "readings"),
+            ("loaded", "BreadCrumb"),
+        ]
+    }
+    counts = [
+        rows.groupBy("batch_date").count().withColumn("stage", F.lit(name)) for name, rows in stages.items()
+    ]
+    total = {name: F.coalesce(F.sum(F.when(F.col("stage") == name, F.col("count"))), F.lit(0)) for name in stages}
+    merged = (total["kept"] - total["loaded"]).alias("merged")
+    return reduce(DataFrame.unionByName, counts).groupBy("batch_date").agg(
+        *[total[name].alias(name) for name in ["received", "dead_letters", "quarantined", "rejected"]],
+        merged,
+        total["loaded"].alias("loaded"),
+    )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import store
 from ..schemas import STORED_BREADCRUMB, STORED_TRIP
 from ..session import new_run_dir, read_table, write_run_table
+from ..sources import tables
 from ..sources.files import append_table, read_json_records
 from . import crumb_job, stop_job
 
@@ -143,3 +146,13 @@ def fixed_trip_from_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
         stop.select("trip_id", "route_id", "service_key", "direction"), on="trip_id", how="inner"
     )
     return store.publish_view(view.select(*VIEW_COLUMNS), "fixed_trip_from_topics")
+
+
+def rebuild_stop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed catalog table Stop, recreated and loaded with the stored stop rows."""
+    return tables.rebuild_stop_table(read_table(spark, tables_dir, "stop_store"), f"stop_{uuid.uuid4().hex[:12]}")
+
+
+def speed_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed per map cell, day class and local hour, from the stored readings without repeats."""
+    return store.speed_map(store.latest_breadcrumb_rows(read_table(spark, tables_dir, "breadcrumb_store")))

@@ -18,6 +18,16 @@ def reset_stop_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def rebuild_stop_table(rows: DataFrame, name: str) -> DataFrame:
+    """The Stop table dropped, created again and loaded with the distinct given rows as one batch.
+
+    A service label of more than ten characters fails the load.
+    """
+    table = reset_stop_table(rows.sparkSession, name)
+    append_distinct(rows.select(*table.columns), name)
+    return rows.sparkSession.table(name)
+
+
 def append_distinct(df: DataFrame, name: str) -> None:
     """Appends a batch's distinct rows to a catalog table (rows already stored are not checked)."""
     df.distinct().write.insertInto(name)
