@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from busspark.llm.batches import text_slices, texts_of
 from busspark.llm.decontamination import plain
+from busspark.session import write_run_table
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -26,38 +27,40 @@ SIMILARITY = 0.8
 PICKS, RUNS = 3.0, 4
 LEVELS = 3
 BUCKET = 2500
+#: Tokens and rows that a comparison holds as a dense matrix at once.
+COLUMNS, STRIP = 2048, 256
 
 
-def shingles(text: str) -> np.ndarray:
+def shingles(text: str, codes: WordCodes) -> np.ndarray:
     """Sorted 32-bit codes of the distinct five-word runs; a shorter text is one run."""
     words = plain(text).encode().split()
     if not words:
         return np.zeros(0, np.uint32)
-    codes = np.array([hash_word(word) for word in words], np.uint64)
-    size = max(1, len(codes) - WORDS + 1)
+    coded = np.array([codes[word] for word in words], np.uint64)
+    size = max(1, len(coded) - WORDS + 1)
     mixed = np.zeros(size, np.uint64)
-    for i in range(min(WORDS, len(codes))):
-        mixed = (mixed ^ codes[i : i + size]) * np.uint64(0x9E3779B97F4A7C15)
+    for i in range(min(WORDS, len(coded))):
+        mixed = (mixed ^ coded[i : i + size]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return np.unique((mixed >> np.uint64(16)).astype(np.uint32))
 
 
-_KNOWN: dict[bytes, int] = {}
+class WordCodes(dict):
+    """64-bit codes of words, remembered while one task runs."""
 
-
-def hash_word(word: bytes) -> int:
-    """A 64-bit code of a word; codes are remembered per process."""
-    code = _KNOWN.get(word)
-    if code is None:
-        if len(_KNOWN) > 500_000:
-            _KNOWN.clear()
-        code = _KNOWN[word] = int.from_bytes(blake2b(word, digest_size=8).digest())
-    return code
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        code = int.from_bytes(blake2b(word, digest_size=8).digest())
+        if len(word) <= 64:
+            self[word] = code
+        return code
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codes = WordCodes()
     for part in text_slices(batches):
-        tokens = [shingles(text).tobytes() for text in texts_of(part)]
+        tokens = [shingles(text, codes).tobytes() for text in texts_of(part)]
         prints = [blake2b(own, digest_size=16).digest() for own in tokens]
         yield pa.RecordBatch.from_arrays(
             [part.column("row"), part.column("id"), pa.array(prints), pa.array(tokens)],
@@ -108,8 +111,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(held)
 
 
-def shared_tokens(sets: list[np.ndarray]) -> np.ndarray:
-    """How many tokens each two sets share."""
+def shared_tokens(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many tokens each set of one list shares with each of the other."""
+    sets = left + right
     tokens, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
     often = count > 1
@@ -117,50 +121,76 @@ def shared_tokens(sets: list[np.ndarray]) -> np.ndarray:
     row, column = row[often[column]], place[column[often[column]]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(often.sum()), 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        held = np.zeros((len(sets), 4096), np.float32)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(often.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
         held[row[a:b], column[a:b] - start] = 1
-        shared += held @ held.T
+        for strip in range(0, len(left), STRIP):
+            shared[strip : strip + STRIP] += held[strip : min(strip + STRIP, len(left))] @ held[len(left) :].T
     return shared
 
 
+def _smallest(linked: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row of a matrix, the smallest value among its linked columns."""
+    none = np.iinfo(np.int64).max
+    strips = range(0, len(linked), STRIP)
+    return np.concatenate([np.where(linked[at : at + STRIP], values, none).min(axis=1, initial=none) for at in strips])
+
+
+def _weighed(linked: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Number of linked columns of each row, each counted as often as it has copies."""
+    strips = range(0, len(linked), STRIP)
+    return np.concatenate([linked[at : at + STRIP] @ copies for at in strips])
+
+
 def _links(rows: list[dict]) -> pa.RecordBatch:
     """For each row its linked documents counted here, and the smallest row it is connected to.
 
-    Two rows may meet in several buckets. Their link is counted in the first
+    A block holds one part of a bucket, compared with itself, or two, compared
+    with each other. Two rows may meet in several buckets. Their link is counted in the first
     that both are in.
     """
-    sets = [np.frombuffer(row["tokens"], np.uint32) for row in rows]
-    sizes = np.array([len(own) for own in sets], np.float32)
-    shared = shared_tokens(sets)
-    linked = shared >= SIMILARITY * (sizes[:, None] + sizes - shared) - 1e-3
-    np.fill_diagonal(linked, False)
-    part = np.array([row["part"] for row in rows])
-    if rows[0]["across"]:
-        linked &= part[:, None] != part
-    key = np.array([row["row"] for row in rows])
-    first = key.copy()
-    for _ in rows:
-        reached = np.minimum(first, np.where(linked, first, np.iinfo(np.int64).max).min(axis=1))
-        if (reached == first).all():
+    across = rows[0]["across"]
+    left = [row for row in rows if not across or row["part"] == rows[0]["part"]]
+    right = [row for row in rows if row["part"] != rows[0]["part"]] if across else left
+    sets = [[np.frombuffer(row["tokens"], np.uint32) for row in side] for side in (left, right)]
+    if not right:
+        return _found(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    sizes = [np.array([len(own) for own in side], float) for side in sets]
+    shared, linked = shared_tokens(*sets), np.empty((len(left), len(right)), bool)
+    for at in range(0, len(left), STRIP):
+        own = shared[at : at + STRIP].astype(float)
+        linked[at : at + STRIP] = own >= SIMILARITY * (sizes[0][at : at + STRIP, None] + sizes[1] - own) - 1e-6
+    del shared
+    if not across:
+        np.fill_diagonal(linked, False)
+    keys = [np.array([row["row"] for row in side], np.int64) for side in (left, right)]
+    first = [own.copy() for own in keys]
+    while True:
+        one = np.minimum(first[0], _smallest(linked, first[1]))
+        two = np.minimum(first[1], _smallest(linked.T, one)) if across else one
+        if (one == first[0]).all() and (two == first[1]).all():
             break
-        first = reached
-    own = rows[0]["path"]
-    earlier: dict[int, list[int]] = {}
-    for i, row in enumerate(rows):
-        for path in row["paths"]:
-            if path < own:
-                earlier.setdefault(path, []).append(i)
-    for both in earlier.values():
-        if len(both) > 1:
-            linked[np.ix_(both, both)] = False
-    links = linked @ np.array([row["copies"] for row in rows], np.float64)
-    found = np.flatnonzero((links > 0) | (first != key))
+        first = [one, two]
+    earlier: dict[int, tuple[list[int], list[int]]] = {}
+    for side, members in enumerate((left, right)):
+        for i, row in enumerate(members):
+            for path in row["paths"]:
+                if path < row["path"]:
+                    earlier.setdefault(path, ([], []))[side].append(i)
+    for one, two in earlier.values():
+        linked[np.ix_(one, two)] = False
+    copies = [np.array([row["copies"] for row in side], np.int64) for side in (left, right)]
+    links = [_weighed(linked, copies[1])] + ([_weighed(linked.T, copies[0])] if across else [])
+    count = 1 + across
+    return _found(np.concatenate(keys[:count]), np.concatenate(first[:count]), np.concatenate(links))
+
+
+def _found(key: np.ndarray, first: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    kept = np.flatnonzero((links > 0) | (first != key))
     return pa.RecordBatch.from_arrays(
-        [pa.array(key[found]), pa.array(first[found]), pa.array(links[found].astype(np.int64))],
-        ["row", "first", "links"],
+        [pa.array(key[kept]), pa.array(first[kept]), pa.array(links[kept].astype(np.int64))], ["row", "first", "links"]
     )
 
 
@@ -214,7 +244,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if level == LEVELS or large.isEmpty():
             break
         again = members.join(large.select("path"), "path").groupBy("row").agg(F.collect_list("path").alias("paths"))
-        again = again.join(tokens, "row")
+        # Written out, so that its size is known and a few rows are not met by shuffling all tokens.
+        again = tokens.join(write_run_table(df.sparkSession, again, "large-buckets"), "row")
         members = again.mapInArrow(_picked, "row long, path long").distinct().checkpoint()
     met = ready[0]
     for more in ready[1:]:
