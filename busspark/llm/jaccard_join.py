@@ -111,9 +111,10 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(held)
 
 
-def shared_tokens(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many tokens each set of one list shares with each of the other."""
-    sets = left + right
+def shared_tokens(left: list[np.ndarray], right: list[np.ndarray] | None = None) -> np.ndarray:
+    """How many tokens each set of one list shares with each of the other, or of its own."""
+    others = len(left) if right else 0
+    sets = left + (right or [])
     tokens, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
     often = count > 1
@@ -121,13 +122,13 @@ def shared_tokens(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     row, column = row[often[column]], place[column[often[column]]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared = np.zeros((len(left), len(right)), np.float32)
+    shared = np.zeros((len(left), len(sets) - others), np.float32)
     for start in range(0, int(often.sum()), COLUMNS):
         a, b = np.searchsorted(column, [start, start + COLUMNS])
         held = np.zeros((len(sets), COLUMNS), np.float32)
         held[row[a:b], column[a:b] - start] = 1
         for strip in range(0, len(left), STRIP):
-            shared[strip : strip + STRIP] += held[strip : min(strip + STRIP, len(left))] @ held[len(left) :].T
+            shared[strip : strip + STRIP] += held[strip : min(strip + STRIP, len(left))] @ held[others:].T
     return shared
 
 
@@ -158,7 +159,7 @@ def _links(rows: list[dict]) -> pa.RecordBatch:
     if not right:
         return _found(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     sizes = [np.array([len(own) for own in side], float) for side in sets]
-    shared, linked = shared_tokens(*sets), np.empty((len(left), len(right)), bool)
+    shared, linked = shared_tokens(*sets[: 1 + across]), np.empty((len(left), len(right)), bool)
     for at in range(0, len(left), STRIP):
         own = shared[at : at + STRIP].astype(float)
         linked[at : at + STRIP] = own >= SIMILARITY * (sizes[0][at : at + STRIP, None] + sizes[1] - own) - 1e-6
