@@ -78,31 +78,57 @@ def predict(weights: tuple[np.ndarray, ...], symbols: np.ndarray, at: np.ndarray
     return hidden, np.hstack([kinds[:, :BYTE], kinds[:, BYTE:] + log_softmax(hidden @ weights[4] + weights[5])])
 
 
+def softmax(logits: np.ndarray) -> np.ndarray:
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
+
+
+def embedding_slopes(rows: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The embedding rows used by a batch, and for each the sum of `back` over its uses."""
+    used = np.flatnonzero(np.bincount(rows.ravel()))
+    place = np.empty(used[-1] + 1, np.int64)
+    place[used] = np.arange(len(used))
+    at = place[rows].ravel()
+    sums = [np.bincount(at, np.tile(own, len(OFFSETS)), len(used)) for own in np.ascontiguousarray(back.T, float)]
+    return used, np.array(sums, np.float32).T
+
+
+def adapt(step: int, own: np.ndarray, mean: np.ndarray, square: np.ndarray, slope: np.ndarray) -> None:
+    """One Adam update in place."""
+    mean += np.float32(0.1) * (slope - mean)
+    square += np.float32(0.01) * (slope * slope - square)
+    own -= mean * np.float32(RATE / (1 - 0.9**step)) / (np.sqrt(square * np.float32(1 / (1 - 0.99**step))) + np.float32(1e-8))
+
+
 def train_step(weights: tuple, moments: tuple, step: int, symbols: np.ndarray, at: np.ndarray) -> None:
-    """One Adam step on the characters at the given places, in place."""
-    hidden, target = hidden_values(weights, symbols, at), symbols[at]
-    error = np.exp(log_softmax(hidden @ weights[2] + weights[3]))
+    """One Adam step on the characters at the given places, in place.
+
+    Only the embeddings of symbols beside these places change; most of the 256 bytes are rare.
+    """
+    embedded, means, squares = (own.reshape(-1, HIDDEN) for own in (weights[0], *moments[0]))
+    rows = symbols[at + np.array(OFFSETS)[:, None]] + (np.arange(len(OFFSETS)) * SYMBOLS)[:, None]
+    hidden, target = np.tanh(sum(embedded.take(own, axis=0) for own in rows) + weights[1]), symbols[at]
+    error = softmax(hidden @ weights[2] + weights[3])
     error[np.arange(len(at)), np.minimum(target, BYTE)] -= 1
     error /= len(at)
     back = error @ weights[2].T
+    slopes = [None, hidden.T @ error, error.sum(0)]
     rare = np.flatnonzero(target >= BYTE)
-    byte_error = np.exp(log_softmax(hidden[rare] @ weights[4] + weights[5]))
-    byte_error[np.arange(len(rare)), target[rare] - BYTE] -= 1
-    byte_error /= len(at)
-    back[rare] += byte_error @ weights[4].T
+    if len(rare):
+        byte_error = softmax(hidden[rare] @ weights[4] + weights[5])
+        byte_error[np.arange(len(rare)), target[rare] - BYTE] -= 1
+        byte_error /= len(at)
+        back[rare] += byte_error @ weights[4].T
+        slopes += [hidden[rare].T @ byte_error, byte_error.sum(0)]
     back *= 1 - hidden**2
-    seen = np.eye(BYTE + 1, dtype=np.float32)
-    embedded = np.zeros_like(weights[0])
-    for own, offset in zip(embedded, OFFSETS):
-        beside = symbols[at + offset]
-        own[:BYTE] = (seen[np.minimum(beside, BYTE)].T @ back)[:BYTE]
-        spelled = np.flatnonzero(beside >= BYTE)
-        np.add.at(own, beside[spelled], back[spelled])
-    slopes = (embedded, back.sum(0), hidden.T @ error, error.sum(0), hidden[rare].T @ byte_error, byte_error.sum(0))
-    for own, (mean, square), slope in zip(weights, moments, slopes):
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        own -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    slopes[0] = back.sum(0)
+    used, slope = embedding_slopes(rows, back)
+    own, mean, square = embedded[used], means[used], squares[used]
+    adapt(step, own, mean, square, slope)
+    embedded[used], means[used], squares[used] = own, mean, square
+    for own, (mean, square), slope in zip(weights[1:], moments[1:], slopes):
+        adapt(step, own, mean, square, slope)
 
 
 def first_weights() -> tuple[np.ndarray, ...]:
