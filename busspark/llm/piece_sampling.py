@@ -28,7 +28,7 @@ SPACE = "▁"
 #: are those of its chunks.
 CHUNK = re.compile(r"\n| *[^ \n]+| +")
 #: Edges a task remembers for the chunks it has met; beyond it, it starts afresh.
-MEMORY = 6_000_000
+MEMORY = 4_000_000
 #: Lattices are built over code points; from here on a unit is a byte of a spelled character.
 BYTE_UNITS = 0x110000
 HASH = 0x9E3779B97F4A7C15
