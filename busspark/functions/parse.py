@@ -44,5 +44,5 @@ def parse_opd_date(text: Column) -> Column:
 
 def parse_whole_number(text: Column, type_name: str = "bigint") -> Column:
     """A whole number written 164 or 164.0; blank, 'nan' or fractions are null."""
-    digits = F.regexp_extract(F.trim(text), r"^(-?[0-9]+)", 1)
+    digits = F.regexp_extract(text, r"^\s*(-?[0-9]+)", 1)
     return F.when(text.rlike(WHOLE_NUMBER_TEXT), digits.try_cast(type_name))

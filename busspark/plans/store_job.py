@@ -50,14 +50,14 @@ def latest_stop_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_cleanup_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Removes repeated Trip and Stop rows, writes the cleaned tables, then serves the view."""
+    """Removes repeated Trip and Stop rows, writes the cleaned tables, then serves the view `fixed_trip_clean`."""
     trip, stop = _stores(spark, tables_dir)
     run = new_run_dir(spark, "store-cleanup")
     store.latest_trip_rows(trip).write.mode("overwrite").parquet(f"{run}/Trip")
     store.latest_stop_rows(stop).write.mode("overwrite").parquet(f"{run}/Stop")
     clean_trip = spark.read.parquet(f"{run}/Trip")
     clean_stop = spark.read.parquet(f"{run}/Stop")
-    return store.publish_view(store.fixed_trip(clean_trip, clean_stop, "intended"), "fixed_trip")
+    return store.publish_view(store.fixed_trip(clean_trip, clean_stop, "intended"), "fixed_trip_clean")
 
 
 def trips_without_stops(spark: SparkSession, tables_dir: str) -> DataFrame:

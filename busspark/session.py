@@ -47,6 +47,12 @@ def drop_stage(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever store holds it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/busspark/{job}-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
+
 
 def write_by_date(
     df: DataFrame, path: str, date_col: str, fmt: str = "parquet", options: dict | None = None, dates: list | None = None
@@ -38,10 +40,12 @@ def write_by_date(
     if dates is None:
         return
     # Dynamic overwrite cannot replace a partition with nothing: an empty file does.
-    empty = df.sparkSession.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != date_col]))
+    spark = df.sparkSession
+    empty = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != date_col]))
     missing = {NO_DATE if date is None else date.isoformat() for date in dates} - set(written.get["folders"])
     for folder in sorted(missing):
-        empty.write.mode("overwrite").format(fmt).save(f"{path}/{date_col}={folder}")
+        if path_exists(spark, f"{path}/{date_col}={folder}"):
+            empty.write.mode("overwrite").format(fmt).save(f"{path}/{date_col}={folder}")
 
 
 #: The folder that Spark gives rows without a date.
