@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from busspark.functions import parse_whole_number
 from busspark.operators import crumb_rules, messages as M, pages, readings, stop_events, store
 from busspark.plans import crumb_job, feed_job, page_job
 
@@ -269,3 +270,8 @@ def test_latest_rows_keep_null_keys(spark):
          (3, dt.datetime(2024, 1, 1), 1.0, 1.0, 0, 0.0, 7), (4, dt.datetime(2024, 1, 1), 1.0, 1.0, 0, 0.0, 7)],
         "id long, tstamp timestamp, latitude double, longitude double, direction int, speed double, trip_id long")
     assert sorted(r["id"] for r in store.latest_breadcrumb_rows(crumbs).collect()) == [1, 2, 4]
+
+
+def test_white_space_around_a_whole_number_is_no_part_of_it(spark):
+    df = spark.createDataFrame([(text,) for text in ["\t164.0\t", " -7 ", "7\t8", "nan"]], "text string")
+    assert [r[0] for r in df.select(parse_whole_number(F.col("text"))).collect()] == [164, -7, None, None]
