@@ -242,6 +242,12 @@ def _mark_repeats(rows: DataFrame) -> DataFrame:
     return _mark(marked, "repeated_reading", F.col("_first").isNull()).drop("_first")
 
 
+def apply_later_rules(rows: DataFrame) -> DataFrame:
+    """Marks rows whose outcome is still null with the drop rules that follow the odometer rule."""
+    rows = _mark_repeats(_mark(rows, "limit_heading", ~heading_in_range()))
+    return _mark(rows, "nonnegative_time", ~nonnegative_time() | F.col("act_time").isNull())
+
+
 def stage_boundary(df: DataFrame) -> DataFrame:
     """Writes a stage's rows as a Parquet table in the shared folder and reads it back.
 
@@ -283,21 +289,14 @@ def validate_breadcrumbs(
         df.unpersist()
 
     if profile == "intended":
-        rows = _mark(rows, "limit_heading", ~heading_in_range())
+        rows = apply_later_rules(rows)
     else:
         d = F.col("direction")
         rows = _batch_switch(rows, "_bad_heading", F.bool_or((d < 0) | (d > MAX_HEADING)))
         strict = d.isNotNull() & (d > 0) & (d < MAX_HEADING + 1)
         rows = _mark(rows, "limit_heading", F.coalesce(F.col("_bad_heading"), F.lit(False)) & ~F.coalesce(strict, F.lit(False)))
         rows = stage_boundary(rows.drop("_bad_heading"))
-
-    rows = _mark_repeats(rows)
-    if profile == "observed":
-        rows = stage_boundary(rows)
-
-    if profile == "intended":
-        rows = _mark(rows, "nonnegative_time", ~nonnegative_time() | F.col("act_time").isNull())
-    else:
+        rows = stage_boundary(_mark_repeats(rows))
         t = F.col("act_time")
         rows = _batch_switch(
             rows, "_time_switch", F.bool_or(t < 0) | (F.count(t) == 0)

@@ -166,3 +166,33 @@ def stop_rows(validated: DataFrame) -> DataFrame:
         F.col("service_label").alias("service_key"),
         "direction",
     )
+
+
+def reconcile_feed(extracted: DataFrame, typed: DataFrame) -> DataFrame:
+    """Every trip of the fetched pages or the topic, with its records on each side and how the sides compare.
+
+    outcome: only_pages or only_topic where the other side lacks the trip; equal
+    where both hold the same set of route, direction and service code; else different. Nulls equal each other, and
+    a code that is blank or 'nan' is null. Records are counted per distinct description
+    first, so repeats never change an outcome and a trip sent often stays small.
+    """
+    names = ["trip_id", "route_id", "direction", "service_code"]
+    sides = [
+        extracted.withColumnsRenamed({"route_num": "route_id", "service_key": "service_code"}).select(*names, F.lit(1).alias("page")),
+        typed.select(*names, F.lit(0).alias("page")),
+    ]
+    code = F.when(~F.trim("service_code").isin("", "nan"), F.col("service_code"))
+    rows = sides[0].unionByName(sides[1]).where("trip_id IS NOT NULL").withColumn("service_code", code)
+    described = rows.groupBy(*names).agg(F.count_if(F.col("page") == 1).alias("pages"), F.count_if(F.col("page") == 0).alias("topic"))
+    trips = described.groupBy("trip_id").agg(
+        F.sum("pages").alias("page_records"),
+        F.sum("topic").alias("topic_records"),
+        F.count_if((F.col("pages") == 0) | (F.col("topic") == 0)).alias("one_sided"),
+    )
+    outcome = (
+        F.when(F.col("topic_records") == 0, "only_pages")
+        .when(F.col("page_records") == 0, "only_topic")
+        .when(F.col("one_sided") == 0, "equal")
+        .otherwise("different")
+    )
+    return trips.select("trip_id", "page_records", "topic_records", outcome.alias("outcome"))

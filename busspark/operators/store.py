@@ -230,3 +230,34 @@ def speed_map(crumbs: DataFrame, zone: str = ZONE) -> DataFrame:
         day_class(F.col("tstamp"), zone).alias("day_class"),
         F.hour(local_wall_clock(F.col("tstamp"), zone)).alias("local_hour"),
     ).agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("mean_speed"))
+
+
+def trip_paths(crumbs: DataFrame, stops: DataFrame) -> DataFrame:
+    """The line each trip drew on the map, with its route and direction.
+
+    `crumbs` and `stops` hold one row per trip and time, and per trip. Readings without a time or a finite
+    position are left out, and so are trips with fewer than two others: a line needs two
+    points. A path is one value of its row, so a trip's positions meet in one task.
+    """
+    finite = [F.abs(F.col(name)) < float("inf") for name in ("latitude", "longitude")]  # NaN is above infinity
+    placed = crumbs.dropna(subset=["trip_id", "tstamp"]).where(finite[0] & finite[1])
+    lines = placed.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.min("tstamp").alias("first_tstamp"),
+        F.max("tstamp").alias("last_tstamp"),
+        F.sort_array(F.collect_list(F.struct("tstamp", "longitude", "latitude"))).alias("placed"),
+    )
+    path = F.transform("placed", lambda at: F.array(at["longitude"], at["latitude"])).alias("path")
+    routes = stops.where("trip_id IS NOT NULL").select("trip_id", "route_id", "direction")
+    return lines.where("points > 1").join(routes, "trip_id", "left").select(
+        "trip_id", "route_id", "direction", "points", "first_tstamp", "last_tstamp", path
+    )
+
+
+def line_features(paths: DataFrame) -> DataFrame:
+    """Trip paths as GeoJSON Features: a LineString each, the other columns as properties."""
+    return paths.select(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("LineString").alias("type"), F.col("path").alias("coordinates")).alias("geometry"),
+        F.struct(*[name for name in paths.columns if name != "path"]).alias("properties"),
+    )

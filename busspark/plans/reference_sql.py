@@ -365,3 +365,17 @@ FROM kept GROUP BY ALL
 
 # The stored stop rows without ids and repeats.
 STOP_TABLE = "SELECT DISTINCT trip_id, route_id, service_key, direction FROM stop_store"
+
+# Stored trips with two readings or more as lines, with route and direction.
+TRIP_PATHS = f"""
+WITH placed AS (
+  SELECT * FROM ({LATEST_BREADCRUMB_ROWS})
+  WHERE trip_id IS NOT NULL AND tstamp IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)
+), lines AS (
+  SELECT trip_id, count(*) AS points, min(tstamp) AS first_tstamp, max(tstamp) AS last_tstamp,
+    list([longitude, latitude] ORDER BY tstamp) AS path
+  FROM placed GROUP BY trip_id HAVING count(*) > 1
+)
+SELECT l.trip_id, s.route_id, s.direction, points, first_tstamp, last_tstamp, path
+FROM lines l LEFT JOIN ({LATEST_STOP_ROWS}) s ON l.trip_id = s.trip_id
+"""

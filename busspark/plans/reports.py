@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import batching, crumb_rules, messages, trip_profiles
+from ..operators import batching, crumb_rules, messages, pages, stop_events, timetable, trip_profiles
 from ..session import new_run_dir
 from ..sources.topics import distinct_records
-from . import crumb_job, stop_job
+from . import crumb_job, page_job, stop_job, visit_job
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,14 +96,7 @@ def approx_speed_quantiles_by_route(spark: SparkSession, tables_dir: str) -> Dat
 
     percentile_approx with accuracy 10,000 keeps the rank error near 0.01%.
     """
-    stops = stop_job.kept_stops(spark, tables_dir).filter(F.col("trip_id").isNotNull())
-    routes = (
-        stops.filter(F.col("route_id").isNotNull())
-        .groupBy("trip_id")
-        .agg(F.min("route_id").alias("route_id"), F.count_distinct("route_id").alias("_n"))
-        .filter(F.col("_n") == 1)
-        .drop("_n")
-    )
+    routes = timetable.single_routes(stop_job.kept_stops(spark, tables_dir))
     speeds = crumb_job.kept_breadcrumbs(spark, tables_dir).filter(F.col("speed").isNotNull())
     joined = speeds.select("trip_id", "speed").join(routes, on="trip_id", how="inner")
     return joined.groupBy("route_id").agg(
@@ -204,3 +197,28 @@ def crumb_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         merged,
         total["loaded"].alias("loaded"),
     )
+
+
+def route_schedule_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far buses run off their timetable, per route and hour of the operating day."""
+    return timetable.schedule_deviation(crumb_job.typed(spark, tables_dir), stop_job.kept_stops(spark, tables_dir))
+
+
+def route_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between successive departures of each route and direction."""
+    return timetable.headways(crumb_job.typed(spark, tables_dir), stop_job.kept_stops(spark, tables_dir))
+
+
+def daily_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, vehicles, distance, time in service and passengers per operating day and route."""
+    return timetable.daily_service(
+        crumb_job.typed(spark, tables_dir),
+        stop_job.kept_stops(spark, tables_dir),
+        visit_job.stop_visit_load(spark, tables_dir),
+    )
+
+
+def stop_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of the fetched pages against those that reached the topic."""
+    extracted = pages.extract_stop_events(page_job.stop_pages(spark, tables_dir))
+    return stop_events.reconcile_feed(extracted, stop_job.typed(spark, tables_dir))

@@ -156,3 +156,19 @@ def rebuild_stop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def speed_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean speed per map cell, day class and local hour, from the stored readings without repeats."""
     return store.speed_map(store.latest_breadcrumb_rows(read_table(spark, tables_dir, "breadcrumb_store")))
+
+
+def export_trip_paths(crumbs: DataFrame, stops: DataFrame, out_dir: str) -> dict[str, str]:
+    """Writes the stored trips' paths as a table and as GeoJSON, one Feature a line."""
+    paths = {name: f"{out_dir}/{name}" for name in ["paths", "geojson"]}
+    found = store.trip_paths(store.latest_breadcrumb_rows(crumbs), store.latest_stop_rows(stops))
+    found.write.parquet(paths["paths"])
+    written = crumbs.sparkSession.read.schema(found.schema).parquet(paths["paths"])
+    store.line_features(written).write.option("ignoreNullFields", "false").json(paths["geojson"])
+    return paths
+
+
+def trip_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored trips' paths, exported as GeoJSON."""
+    crumbs, stops = (read_table(spark, tables_dir, name) for name in ("breadcrumb_store", "stop_store"))
+    return spark.read.parquet(export_trip_paths(crumbs, stops, new_run_dir(spark, "trip-paths"))["paths"])

@@ -43,6 +43,7 @@ CASES = {
     "export_tables_json": (store_job.export_tables_json, reference_sql.TRIP_EXPORT),
     "duplicate_deliveries": (reports.duplicate_deliveries, reference_sql.DUPLICATE_DELIVERIES),
     "speed_map": (store_job.speed_map, reference_sql.SPEED_MAP),
+    "trip_paths": (store_job.trip_paths, reference_sql.TRIP_PATHS),
     "rebuild_stop_table": (store_job.rebuild_stop_table, reference_sql.STOP_TABLE),
     "idle_gap_batches": (reports.idle_gap_batches, reference_sql.IDLE_GAP_BATCHES),
 }
