@@ -21,6 +21,10 @@ UNDETERMINED = "und"
 _ASCII = np.where([chr(i).isalpha() for i in range(128)], np.arange(128), 32).astype(np.uint64)
 
 
+#: Characters whose n-grams are held at once.
+PIECE_CHARS = 1 << 18
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages and their log-probabilities, one row per n-gram bucket."""
@@ -51,6 +55,24 @@ def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams.ravel(), starts * len(ORDERS)
 
 
+def in_pieces(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """The texts' numbers and characters in groups of at most `PIECE_CHARS`; only longer texts are cut."""
+    owners: list[int] = []
+    pieces: list[str] = []
+    size = 0
+    for owner, text in enumerate(texts):
+        for start in range(0, max(len(text), 1), PIECE_CHARS):
+            piece = text[start : start + PIECE_CHARS]
+            if owners and size + len(piece) > PIECE_CHARS:
+                yield owners, pieces
+                owners, pieces, size = [], [], 0
+            owners.append(owner)
+            pieces.append(piece)
+            size += len(piece)
+    if owners:
+        yield owners, pieces
+
+
 def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
@@ -74,12 +96,14 @@ def train_language_model(
         sums: dict[str, np.ndarray] = {}
         docs: dict[str, int] = {}
         for part in text_slices(batches):
-            buckets, starts = gram_buckets(texts_of(part))
-            ends = [*starts[1:].tolist(), len(buckets)]
-            for lang, start, end in zip(part.column("lang").to_pylist(), starts.tolist(), ends):
-                own = sums.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                own += np.bincount(buckets[start:end], minlength=BUCKETS)
+            langs = part.column("lang").to_pylist()
+            for lang in langs:
                 docs[lang] = docs.get(lang, 0) + 1
+            for owners, pieces in in_pieces(texts_of(part)):
+                buckets, starts = gram_buckets(pieces)
+                for owner, start, end in zip(owners, starts.tolist(), [*starts[1:].tolist(), len(buckets)]):
+                    own = sums.setdefault(langs[owner], np.zeros(BUCKETS, np.int64))
+                    own += np.bincount(buckets[start:end], minlength=BUCKETS)
         for lang, own in sums.items():
             seen = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays(
@@ -105,8 +129,10 @@ def train_language_model(
 
 def classify(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray]:
     """The most probable language of each text and its posterior probability."""
-    buckets, starts = gram_buckets(texts)
-    totals = np.add.reduceat(model.log_prob[buckets], starts, axis=0, dtype=np.float64) + model.log_prior
+    totals = np.tile(model.log_prior, (len(texts), 1))
+    for owners, pieces in in_pieces(texts):
+        buckets, starts = gram_buckets(pieces)
+        np.add.at(totals, owners, np.add.reduceat(model.log_prob[buckets], starts, axis=0, dtype=np.float64))
     best = totals.argmax(axis=1)
     score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
     return [model.languages[i] for i in best], score
@@ -117,6 +143,7 @@ def identify_languages(
 ) -> DataFrame:
     """`id`, `lang_pred` and `score` (0 to 1) for every row, from its whole text.
 
+    Texts are read in pieces of `PIECE_CHARS` characters, so memory does not grow with their length.
     Text that is null or has no letter gets `und` and score 0, and so does
     every text when the model knows no language. Ties go to the first language
     in alphabetical order. Other columns are ignored. The model's size is fixed

@@ -1,6 +1,12 @@
 import random
 
-from busspark.llm.language import identify_languages, train_language_model
+import tracemalloc
+
+import numpy as np
+import pytest
+
+from busspark.llm import language
+from busspark.llm.language import classify, gram_buckets, identify_languages, train_language_model
 from tests.llm.rows import ODD, documents
 
 WORDS = {"xx": "the and with from over".split(), "yy": "der und mit von über".split(), "zz": "el y con desde sobre".split()}
@@ -34,3 +40,21 @@ def test_text_without_letters_is_undetermined(spark):
     assert [r.lang_pred == "und" for r in found] == [not any(map(str.isalpha, text or "")) for text in ODD]
     unlabelled = train_language_model(documents(spark, ["a"]))
     assert [r.lang_pred for r in identify_languages(documents(spark, ["a"]), unlabelled).collect()] == ["und"]
+
+
+def test_posterior_equals_the_product_over_all_ngrams(spark):
+    own, text = model(spark), "the und mit"
+    logs = own.log_prior + sum(own.log_prob[bucket].astype(float) for bucket in gram_buckets([text])[0])
+    langs, scores = classify(own, [text])
+    assert (langs[0], scores[0]) == (own.languages[logs.argmax()], pytest.approx(np.exp(logs - np.logaddexp.reduce(logs)).max()))
+
+
+def test_memory_does_not_grow_with_the_text(spark):
+    own, text = model(spark), "und mit der " * 900_000
+    tracemalloc.start()
+    langs, scores = classify(own, ["con el sobre", text, "the from"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert langs == ["zz", "yy", "xx"] and scores[1] == pytest.approx(1)
+    assert peak < 100e6
+    assert [owners for owners, _ in language.in_pieces(["", "a" * language.PIECE_CHARS * 2, "b"])] == [[0, 1], [1], [2]]
