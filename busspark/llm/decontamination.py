@@ -26,6 +26,11 @@ EDIT_SHARE = 0.07
 #: Benchmark characters that one pass over the documents looks for.
 BLOCK_CHARS = 20_000_000
 
+#: Characters, or pairs of a text's and a passage's q-gram, that are held at once.
+PAIRS = 1 << 20
+#: Neighbouring bands that are aligned together at most.
+JOINED = 1 << 10
+
 GAPS = re.compile(r"[\W_]+")
 
 
@@ -70,40 +75,56 @@ class PassageIndex:
         self.known = np.zeros(1 << self.bits, bool)
         self.known[self.code >> np.uint64(64 - self.bits)] = True
 
+    def _shared(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions and index entries of the q-grams shared with passages, `PAIRS` or so at a time."""
+        for begin in range(0, len(points), PAIRS):
+            code = gram_codes(points[begin : begin + PAIRS + Q - 1])
+            at = np.flatnonzero(self.known[code >> np.uint64(64 - self.bits)])
+            place = np.minimum(np.searchsorted(self.code, code[at]), len(self.code) - 1)
+            same = self.code[place] == code[at]
+            at, place = at[same] + begin, place[same]
+            part = np.cumsum(self.count[place]) // PAIRS
+            for cut in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+                times = self.count[place[cut]]
+                first = self.first[place[cut]] - np.cumsum(times) + times
+                yield np.repeat(at[cut], times), np.repeat(first, times) + np.arange(times.sum())
+
     def regions(self, texts: list[str]) -> np.ndarray:
-        """(text, passage, first diagonal) of each band that shares enough q-grams."""
+        """(text, passage, first and last band) of each run of neighbouring bands that share enough q-grams.
+
+        Band b of a passage starts at diagonal b * (2 * budget + 1) and is twice as wide.
+        """
         points = points_of("\x00".join(texts))
         sizes = np.array([len(text) + 1 for text in texts])
         starts = np.cumsum(sizes) - sizes
-        code = gram_codes(points)
-        at = np.flatnonzero(self.known[code >> np.uint64(64 - self.bits)])
-        place = np.minimum(np.searchsorted(self.code, code[at]), len(self.code) - 1)
-        same = self.code[place] == code[at]
-        at, place = at[same], place[same]
-        times = self.count[place]
-        each = np.repeat(self.first[place] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        at = np.repeat(at, times)
-        text = np.searchsorted(starts, at, side="right") - 1
-        item = self.item[each]
-        width = 2 * self.budget[item] + 1
-        diagonal = at - starts[text] - self.offset[each]
-        band = np.floor_divide(diagonal, width)
-        rows = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-        if not rows.size:
-            return rows.T
-        found, shared = np.unique(rows, axis=1, return_counts=True)
-        found = found[:, shared >= self.bound[found[1]]]
-        found[2] *= 2 * self.budget[found[1]] + 1
-        return found.T
+        shift = max(map(len, self.texts)) + 2
+        span = len(points) + 2 * shift
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for at, each in self._shared(points):
+            text = np.searchsorted(starts, at, side="right") - 1
+            item = self.item[each]
+            band = np.floor_divide(at - starts[text] - self.offset[each], 2 * self.budget[item] + 1)
+            key = (text * len(self.texts) + item) * span + band + shift
+            found, shared = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, shared])).astype(np.int64)
+        owner, band = np.divmod(keys, span)
+        enough = counts >= self.bound[owner % len(self.texts)]
+        owner, band = owner[enough], band[enough] - shift
+        begins = np.diff(owner, prepend=-1).astype(bool) | (np.diff(band, prepend=0) > 2)
+        begins |= np.diff(band // JOINED, prepend=-shift) != 0
+        text, item = np.divmod(owner[begins], len(self.texts))
+        return np.column_stack([text, item, band[begins], band[np.roll(begins, -1)]])
 
     def matches(self, texts: list[str]) -> dict[tuple[int, int], tuple[int, int, int]]:
         """For each text and passage in it: edits, start and end; the first of the closest."""
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, diagonal in self.regions(texts).tolist():
+        for text, item, first, last in self.regions(texts).tolist():
             budget, passage = int(self.budget[item]), self.texts[item]
-            low = max(0, diagonal - budget)
-            window = texts[text][low : diagonal + 5 * budget + 2 + len(passage)]
-            found = align(passage, window, budget, diagonal + 4 * budget + 2 - low)
+            first, last = first * (2 * budget + 1), last * (2 * budget + 1)
+            low = max(0, first - budget)
+            window = texts[text][low : last + 5 * budget + 2 + len(passage)]
+            found = align(passage, window, budget, last + 4 * budget + 2 - low)
             if found:
                 edits, start, end = found
                 own = (edits, low + start, low + end)

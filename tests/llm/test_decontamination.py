@@ -1,9 +1,11 @@
 import random
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from busspark.llm.decontamination import EDIT_SHARE, align, find_passages, plain
+from busspark.llm import decontamination
+from busspark.llm.decontamination import EDIT_SHARE, PassageIndex, align, find_passages, plain
 from tests.llm.rows import ODD, documents
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz   "
@@ -65,3 +67,23 @@ def test_odd_rows_and_empty_tables(spark):
     found = sorted((r.id, r.item or 0, r.edits) for r in find_passages(df, benchmark).collect())
     assert found == [(i, item, 0) for i in (10, 11) for item in (0, 1, 1)]
     assert find_passages(df, benchmark.limit(0)).count() == find_passages(df.limit(0), benchmark).count() == 0
+
+
+def test_repetitive_and_long_texts_take_bounded_time():
+    index = PassageIndex([(1, "la" * 150), (2, "a passage that is long enough to be looked for in texts")])
+    start = time.process_time()
+    held = "word " * 400_000 + "a passage that is lonng enough to be looked for in texts"
+    near = ["lax" + "la" * 148 + "b", "lo" + "la" * 80 + "q" + "la" * 69 + "lu"]
+    found = index.matches([*near, "la" * 15_000, held])
+    assert time.process_time() - start < 10
+    edits = [closest("la" * 150, text) for text in near]
+    assert {key: own[0] for key, own in found.items()} == {(0, 0): edits[0], (1, 0): edits[1], (2, 0): 0, (3, 1): 1}
+
+
+def test_pieces_give_the_same_matches(monkeypatch):
+    draw = random.Random(7)
+    items = [(i, "".join(draw.choices("abc ", k=80))) for i in range(5)]
+    texts = [plain("".join(draw.choices("abc ", k=200)) + edited(draw.choice(items)[1], 3, draw) * 2) for _ in range(20)]
+    whole = PassageIndex(items).matches(texts)
+    monkeypatch.setattr(decontamination, "PAIRS", 50)
+    assert PassageIndex(items).matches(texts) == whole and len(whole) > 10
