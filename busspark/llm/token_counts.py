@@ -19,8 +19,8 @@ from tokenizers.decoders import ByteLevel
 
 from busspark.llm.batches import text_slices, texts_of
 
-#: Chunks whose counts a task remembers; beyond it the memory starts afresh.
-MEMORY = 400_000
+#: Characters of chunks whose counts a task remembers; beyond it the memory starts afresh.
+MEMORY_CHARS = 4_000_000
 
 
 def load_tokenizer(spec: str) -> Tokenizer:
@@ -53,16 +53,18 @@ class ChunkCounter:
         self.tokenizer = load_tokenizer(spec)
         self.whole = whole
         self.known: dict[str, int] = {"": 0}
+        self.chars = 0
 
     def count(self, texts: list[str]) -> list[int]:
         chunks = [
             Counter(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
             for text in texts
         ]
-        if len(self.known) > MEMORY:
-            self.known = {"": 0}
+        if self.chars > MEMORY_CHARS:
+            self.known, self.chars = {"": 0}, 0
         known = self.known
         new = {chunk for counter in chunks for chunk in counter if chunk not in known}
+        self.chars += sum(map(len, new))
         single = new & self.whole
         known.update(dict.fromkeys(single, 1))
         merged = list(new - single)
