@@ -29,6 +29,8 @@ SPACE = "▁"
 CHUNK = re.compile(r"\n| *[^ \n]+| +")
 #: Edges a task remembers for the chunks it has met; beyond it, it starts afresh.
 MEMORY = 4_000_000
+#: New chunks whose lattices are built at once.
+TOGETHER = 10_000
 #: Lattices are built over code points; from here on a unit is a byte of a spelled character.
 BYTE_UNITS = 0x110000
 HASH = 0x9E3779B97F4A7C15
@@ -178,9 +180,9 @@ class PieceSampler:
             self._forget()
         chunks = [CHUNK.findall(" " + text) if text else [] for text in texts]
         flat = [chunk for found in chunks for chunk in found]
-        new = set(flat) - self.places.keys()
-        if new:
-            self._filter(list(new))
+        new = list(set(flat) - self.places.keys())
+        for start in range(0, len(new), TOGETHER):
+            self._filter(new[start : start + TOGETHER])
         per_text = np.array([len(found) for found in chunks], np.int64)
         walked = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
         ends, sizes, first, pieces, back = (
