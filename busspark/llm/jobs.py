@@ -99,9 +99,9 @@ def coded_pieces(documents: DataFrame) -> DataFrame:
 
 
 def toxicity_model(documents: DataFrame, spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
-    """A model learned from the labelled ones among the given documents."""
+    """A model learned from all labelled ones among the given documents."""
     labels = read_table(spark, tables_dir, "labels")
-    return toxicity.train_toxicity(toxicity.labelled_sample(documents, labels))
+    return toxicity.train_toxicity(toxicity.labelled_texts(documents, labels))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from busspark.llm.batches import text_slices, texts_of
 
-TRAIN_ROWS = 20_000
 #: Words in fewer texts than this are not looked at.
 LEAST_TEXTS = 4
 #: Standard errors by which a word's share of toxic texts must exceed one half.
@@ -30,6 +29,8 @@ CONFIDENCE = 3.0
 #: Bits that tell the surroundings of a word in different texts apart.
 BITS = 63
 STEMS = (4, 5, 6)
+#: Features that a task counts before it passes the counts on.
+COUNTED_FEATURES = 300_000
 #: Characters of tokens that a task remembers; beyond it the memory starts afresh.
 MEMORY_CHARS = 8_000_000
 
@@ -156,10 +157,17 @@ def train_toxicity(df: DataFrame, text_col: str = "text", label_col: str = "toxi
     lower confidence bound of its share of toxic texts, and it counts if that
     exceeds one half. Copies and near copies of a text are no independent
     texts, so their number is estimated from the words before a feature's
-    first occurrence, which copies share. Callers bound the training rows
-    (`labelled_sample`); the driver gets the features that occur often enough.
+    first occurrence, which copies share. Every text is counted where it lies;
+    the driver gets the features that occur often enough, a vocabulary.
     """
 
+    def counted_so_far(counts: dict[str, list[int]]) -> pa.RecordBatch:
+        columns = zip(*counts.values()) if counts else ((), (), ())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(counts), pa.string()), *(pa.array(column, pa.int64()) for column in columns)],
+            ["feature", "clean", "toxic", "bits"],
+        )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, list[int]] = {}
         for part in text_slices(batches):
@@ -175,11 +183,10 @@ def train_toxicity(df: DataFrame, text_col: str = "text", label_col: str = "toxi
                     own = counts.setdefault(feature, [0, 0, 0])
                     own[toxic] += 1
                     own[2] |= bits
-        columns = zip(*counts.values()) if counts else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.string()), *(pa.array(column, pa.int64()) for column in columns)],
-            ["feature", "clean", "toxic", "bits"],
-        )
+                if len(counts) > COUNTED_FEATURES:
+                    yield counted_so_far(counts)
+                    counts = {}
+        yield counted_so_far(counts)
 
     rows = df.select(F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("toxic")).dropna()
     counted = (
@@ -209,18 +216,10 @@ def hash_bit(word: str) -> int:
     return crc32(word.encode()) % BITS
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS
-) -> DataFrame:
-    """Texts with their label; of more than `train_rows` labels, about so many, chosen by id.
-
-    The sampled labels are bounded by `train_rows` and therefore broadcast.
-    """
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every text that has a label, with it."""
     own = labels.select("doc_id", "toxic").dropna()
-    share = min(1.0, train_rows / max(own.count(), 1))
-    if share < 1:
-        own = own.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return documents.select("doc_id", "text").join(F.broadcast(own), "doc_id").select("text", "toxic")
+    return documents.select("doc_id", "text").join(own, "doc_id").select("text", "toxic")
 
 
 class ToxicityScorer:
@@ -285,8 +284,8 @@ def score_toxicity(
     """`id` and `score` (0 to 1) for every row, from its whole text alone.
 
     Null and empty texts, and texts without a marked word, score 0. Other
-    columns are ignored. The model's size is bounded by its training rows,
-    so it is broadcast.
+    columns are ignored. The model is a vocabulary, which grows far slower than
+    the texts, so it is broadcast.
     """
     shipped = df.sparkSession.sparkContext.broadcast(model)
 

@@ -8,7 +8,7 @@ import pytest
 
 from busspark.llm.toxicity import (
     ToxicityModel,
-    labelled_sample,
+    labelled_texts,
     letter,
     letter_model,
     options,
@@ -114,5 +114,6 @@ def test_words_of_copied_texts_and_odd_texts_are_no_evidence(spark, model):
 def test_sample_is_bounded_and_drops_missing_labels(spark):
     df = documents(spark, ["t"] * 500)
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)] + [(1, None), (None, 1)], "doc_id long, toxic int")
-    assert labelled_sample(df, labels).count() == 400
-    assert 20 < labelled_sample(df, labels, 60).count() < 120
+    assert labelled_texts(df, labels).count() == 400
+    many = spark.range(30_000).selectExpr("id AS doc_id", "'t' AS text", "1 AS toxic")
+    assert labelled_texts(many.select("doc_id", "text"), many.select("doc_id", "toxic")).count() == 30_000
