@@ -275,3 +275,15 @@ def test_latest_rows_keep_null_keys(spark):
 def test_white_space_around_a_whole_number_is_no_part_of_it(spark):
     df = spark.createDataFrame([(text,) for text in ["\t164.0\t", " -7 ", "7\t8", "nan"]], "text string")
     assert [r[0] for r in df.select(parse_whole_number(F.col("text"))).collect()] == [164, -7, None, None]
+
+
+def test_filters_on_typed_values_do_not_parse_again(spark):
+    typed = typed_of(spark, [reading()]).where("service_date IS NOT NULL AND vehicle_id > 0")
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("dd-MMM-yy") == 1
+
+
+def test_payloads_around_a_single_closing_brace(spark):
+    # Payloads made up for the test.
+    payloads = [b"", b"}", b"{}", b"{} ", b"{}x", b"{}}", b'{"METERS": "}"}', b'{"METERS": "1"}{', b"null {}", b"1 {}"]
+    found = {r["offset"]: r["reason"] for r in M.dead_letters(messages(spark, payloads)).collect()}
+    assert found == {i: "not_json" for i in (0, 1, 4, 5, 7, 8, 9)}
