@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from busspark.operators import messages as M
+from busspark.operators import readings
 from busspark.plans import crumb_job
 
 from . import bruteforce as B
 from .conftest import tables
+from .helpers import messages, reading
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -63,3 +65,13 @@ def test_encoded_messages_decode_back(spark):
     again = M.decode_breadcrumbs(msgs)
     cols = ["partition", "offset", "batch_date", *B.FIELDS]
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == sorted(tuple(r) for r in decoded.select(*cols).collect())
+
+
+def test_members_are_parsed_a_few_at_a_time(spark, capsys):
+    outcome = readings.with_parse_outcome(M.decode_breadcrumbs(messages(spark, [reading(METERS="x1")])))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    outcome.explain(True)
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    steps = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].splitlines()
+    assert 0 < max(step.count("RLIKE") for step in steps) <= readings.PARSED_TOGETHER
+    assert [(row.bad_field, row.bad_value) for row in outcome.collect()] == [("METERS", "x1")]
