@@ -27,7 +27,7 @@ from ..operators.messages import batch_date
 from ..plans.crumb_job import run_breadcrumb_job
 from ..plans.stop_job import run_stop_job
 from ..schemas import MESSAGE
-from ..sources.topics import distinct_records
+from ..sources.topics import RECORD_ID, distinct_records
 
 LANDED = T.StructType(MESSAGE.fields + [T.StructField("_batch", T.IntegerType()), T.StructField("epoch", T.LongType())])
 #: One row for each date and trigger, or for each date loaded up to a trigger.
@@ -151,6 +151,13 @@ READ_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
 
 def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The records a topic reader wrote, one row per (topic, partition, offset)."""
-    rows = spark.read.schema(MESSAGE).option("basePath", out_dir).parquet(out_dir)
-    return distinct_records(rows.select(*MESSAGE.fieldNames())).select(*READ_COLUMNS)
+    """The records a topic reader wrote, one row per (topic, partition, offset).
+
+    Copies are found by as many tasks as read the files, if those are more than the
+    session's shuffle partitions: the share of a task does not grow with the topic.
+    """
+    rows = spark.read.schema(MESSAGE).option("basePath", out_dir).parquet(out_dir).select(*MESSAGE.fieldNames())
+    tasks = rows.rdd.getNumPartitions()
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, *RECORD_ID)
+    return distinct_records(rows).select(*READ_COLUMNS)

@@ -92,3 +92,20 @@ def test_a_stream_stopped_while_landing_lands_every_record_once(spark, tmp_path,
     topic_jobs.start_landing(stream_topic_files(spark, source, 1), store, checkpoint).awaitTermination()
     landed = spark.read.schema(topic_jobs.LANDED).parquet(f"{store}/landed")
     assert landed.count() == rows.count()
+
+
+def test_copies_of_a_larger_topic_are_found_by_more_tasks(spark, tmp_path):
+    rows, _ = topic(spark)
+    for epoch in range(6):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/epoch={epoch}")
+    changed = {"spark.sql.shuffle.partitions": "2", "spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        found = topic_jobs.read_records(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() >= 6
+        assert found.count() == rows.distinct().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
