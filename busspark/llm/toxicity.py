@@ -217,8 +217,12 @@ def hash_bit(word: str) -> int:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every text that has a label, with it."""
-    own = labels.select("doc_id", "toxic").dropna()
+    """Every text that has a label, with it.
+
+    Labels grow with the texts, so both are dealt out by id. The join looks the
+    labels up, which spares it sorting the texts.
+    """
+    own = labels.select("doc_id", "toxic").dropna().hint("shuffle_hash")
     return documents.select("doc_id", "text").join(own, "doc_id").select("text", "toxic")
 
 

@@ -117,3 +117,12 @@ def test_sample_is_bounded_and_drops_missing_labels(spark):
     assert labelled_texts(df, labels).count() == 400
     many = spark.range(30_000).selectExpr("id AS doc_id", "'t' AS text", "1 AS toxic")
     assert labelled_texts(many.select("doc_id", "text"), many.select("doc_id", "toxic")).count() == 30_000
+
+
+def test_labels_meet_texts_in_the_same_way_however_few_there_are(spark):
+    texts = spark.createDataFrame([(1, "a text"), (2, None), (3, "no label")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (4, 0), (3, None)], "doc_id long, toxic int")
+    found = labelled_texts(texts, labels)
+    assert sorted(found.collect(), key=str) == [("a text", 1), (None, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
