@@ -101,9 +101,10 @@ class PieceSampler:
         for length in range(1, max(by_length) + 1):
             codes, pieces, weights = zip(*sorted(by_length.get(length, [(0, 0, 1.0)])))
             self.lengths.append((np.array(codes, np.uint64), np.array(pieces, np.int32), np.log(weights)))
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all chunks met so far."""
         self.places: dict[str, int] = {}
         self.ends, self.sizes = array("i"), array("i")
         self.first = array("i")
@@ -177,7 +178,7 @@ class PieceSampler:
     def sample(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts one after another, and where each text's begin and end."""
         if len(self.passed) > MEMORY:
-            self._forget()
+            self.forget()
         chunks = [CHUNK.findall(" " + text) if text else [] for text in texts]
         flat = [chunk for found in chunks for chunk in found]
         new = list(set(flat) - self.places.keys())
@@ -229,7 +230,7 @@ def _uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def piece_sampler(model: bytes, smoothing: float) -> PieceSampler:
-    """One sampler for all tasks of a Python worker, so that later tasks find known chunks."""
+    """One sampler for all tasks of a Python worker, so that the vocabulary is read once."""
     return PieceSampler(piece_table(model, smoothing))
 
 
@@ -269,6 +270,8 @@ def sample_pieces(
             ids, bounds = sampler.sample(texts_of(part), seeds)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([part.column("id"), lists], ["id", "pieces"])
+        # The worker lives on and serves other jobs, which need its memory.
+        sampler.forget()
 
     rows = df.select(
         F.col(id_col).alias("id"),

@@ -1,3 +1,4 @@
+import gc
 import os
 from collections import Counter
 
@@ -54,6 +55,22 @@ def test_rows_decode_to_their_text_and_repeat_in_any_partitioning(spark):
     assert decode_rows(sample_pieces(df.limit(0), PATH), PATH).count() == 0
 
 
+def test_workers_hold_no_chunks_once_their_tasks_have_ended(spark):
+    def held(batches):
+        for batch in batches:
+            found = [own for own in gc.get_objects() if type(own).__name__ == "PieceSampler"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([len(found)]), pa.array([sum(len(own.places) for own in found)])], ["samplers", "chunks"]
+            )
+
+    df = documents(spark, [f"text number {i}" for i in range(64)]).repartition(16)
+    assert sample_pieces(df, PATH).count() == 64
+    sample_pieces(df, PATH).write.format("noop").mode("overwrite").save()
+    rows = spark.range(0, 32, 1, 32).mapInArrow(held, "samplers long, chunks long").collect()
+    assert any(row.samplers for row in rows)
+    assert not any(row.chunks for row in rows)
+
+
 @settings(max_examples=200, deadline=None)
 @given(texts=st.lists(st.text(max_size=30), max_size=4))
 def test_any_text_survives(sampler, texts):
